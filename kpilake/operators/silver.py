@@ -49,7 +49,7 @@ def upsert_by_key(target: DataFrame, source: DataFrame) -> DataFrame:
     ``source`` must hold one row per key. Nothing is deleted; NULLs in the source overwrite.
     """
     kept = target.select(*SILVER_COLUMNS).join(source.select(*KEY), on=KEY, how="left_anti")
-    return kept.unionByName(source.select(*SILVER_COLUMNS))
+    return kept.select(*SILVER_COLUMNS).unionByName(source.select(*SILVER_COLUMNS))
 
 
 def merge_pending(
