@@ -124,11 +124,11 @@ def assign_document_period(raw: DataFrame) -> DataFrame:
     )
 
 
-def bronze_rows(records: DataFrame) -> DataFrame:
+def bronze_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean normalised records that already carry ``period``: the 17 Bronze columns.
 
     Text is stripped (inner space kept), the code upper-cased; unit, file name, verdict, numbers
-    and fingerprint are derived with native expressions.
+    and fingerprint are derived with native expressions. ``keep`` columns are passed through last.
     """
     t = {f: strip(F.col(f)) for f in RECORD_FIELDS if f not in ("kpi_code", "status")}
     code = clean_code(F.col("kpi_code"))
@@ -150,11 +150,12 @@ def bronze_rows(records: DataFrame) -> DataFrame:
         F.col("batch_id").cast("long").alias("batch_id"),
         F.col("source_path"),
         F.col("row_pos").cast("long").alias("row_pos"),
+        *keep,
     )
     checksum = record_checksum(
         "source_path", "kpi_code", "period", "frequency", "target_text", "actual_text", "status"
     )
-    return out.withColumn("checksum", checksum).select(*BRONZE_COLUMNS)
+    return out.withColumn("checksum", checksum).select(*BRONZE_COLUMNS, *keep)
 
 
 def records_to_bronze(raw: DataFrame) -> DataFrame:
