@@ -326,13 +326,15 @@ def extract_records(
         routed.select(F.col("path").alias("source_path"), "ext")
         .join(replies, "source_path", "left")
         .join(errors, "source_path", "left")
+        .withColumn(
+            "error",
+            F.when(F.col("ext") == ".pdf", F.lit("PDF needs a model extractor")).otherwise(F.col("error")),
+        )
         .select(
             "source_path",
             F.when(F.col("error").isNull(), F.coalesce(F.col("response"), F.lit("[]"))).alias("response"),
             F.lit(1).alias("attempts"),
-            F.when(F.col("ext") == ".pdf", F.lit("PDF needs a model extractor"))
-            .otherwise(F.col("error"))
-            .alias("error"),
+            "error",
         )
     )
 

@@ -10,6 +10,44 @@ from kpilake.operators import extract as X
 from kpilake.operators import ingest as I
 from kpilake.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
+SCANNED_FILES_SQL = """
+SELECT path, modification_time, length, regexp_extract(path, '[^/]*$') AS file_name
+FROM report_files
+WHERE length > 0
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '_')
+  AND NOT starts_with(regexp_extract(path, '[^/]*$'), '.')
+"""
+
+ROUTED_FILES_SQL = """
+SELECT path,
+       nullif(lower(regexp_extract(path, '(\\.[^./]+)$', 1)), '') AS extension,
+       coalesce(lower(regexp_extract(path, '(\\.[^./]+)$', 1)) IN ('.pdf', '.docx'), false) AS supported
+FROM report_files
+"""
+
+PENDING_FILES_SQL = """
+SELECT f.path, f.modification_time, f.length
+FROM report_files f
+WHERE NOT EXISTS (
+  SELECT 1 FROM ingest_ledger l
+  WHERE l.outcome = 'SUCCESS' AND l.source_path = f.path
+    AND l.modification_time = f.modification_time AND l.length = f.length)
+"""
+
+RUN_SUMMARY_SQL = """
+SELECT batch_id,
+       count(DISTINCT source_path) AS documents,
+       count(*) FILTER (WHERE outcome = 'SUCCESS') AS succeeded,
+       count(*) FILTER (WHERE outcome = 'FAILED') AS failed,
+       count(*) FILTER (WHERE outcome = 'UNSUPPORTED') AS unsupported,
+       coalesce(sum(row_count), 0) AS rows,
+       count(*) FILTER (WHERE outcome = 'SUCCESS') = 0
+         AND count(*) FILTER (WHERE outcome = 'FAILED') > 0 AS run_failed
+FROM ingest_ledger
+GROUP BY batch_id
+"""
+
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_files")
