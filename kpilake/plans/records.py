@@ -7,6 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from kpilake.operators import records as R
 from kpilake.sources.tables import read_table
 
+# Reference SQL (DuckDB dialect) for the record jobs whose result plain SQL states exactly.
+KPI_ROWS_SQL = """
+SELECT batch_id, source_path, row_pos, kpi_code, period, objective, frequency,
+       target_text, actual_text, status, cause, corrective_action
+FROM raw_kpi_records
+WHERE contains(upper(kpi_code), 'MT')
+"""
+
+DOCUMENT_PERIODS_SQL = """
+WITH kept AS (
+  SELECT DISTINCT batch_id, source_path, row_pos,
+         regexp_extract(upper(period), 'Q[1-4]/[0-9]{4}') AS vote
+  FROM raw_kpi_records WHERE contains(upper(kpi_code), 'MT')
+), tally AS (
+  SELECT batch_id, source_path, nullif(vote, '') AS vote, count(*) AS n
+  FROM kept GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY batch_id, source_path
+    ORDER BY vote IS NULL, n DESC,
+             CAST(substr(vote, 4, 4) AS INT) * 10 + CAST(substr(vote, 2, 1) AS INT) DESC) AS rk
+  FROM tally
+)
+SELECT batch_id, source_path, vote AS period, CASE WHEN vote IS NULL THEN 0 ELSE n END AS votes
+FROM ranked WHERE rk = 1
+"""
+
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_kpi_records")

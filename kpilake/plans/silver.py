@@ -12,6 +12,23 @@ from kpilake.operators import silver as S
 from kpilake.schema import BRONZE_COLUMNS, DEFAULT_RUN_ID, DEFAULT_RUN_TS
 from kpilake.sources.tables import read_bronze, read_silver_table, read_table
 
+# Reference SQL (DuckDB dialect) for the Silver jobs whose result plain SQL states exactly.
+PENDING_BATCHES_SQL = """
+SELECT batch_id, count(*) AS rows
+FROM bronze_kpis
+WHERE batch_id NOT IN (
+  SELECT unnest(consumed_batches) FROM publish_log WHERE action = 'PUBLISH' AND ref = 'main')
+GROUP BY batch_id
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY kpi_code, period ORDER BY batch_id DESC, source_path DESC, row_pos ASC) AS rk
+  FROM bronze_kpis)
+WHERE rk = 1
+"""
+
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "publish_log")
