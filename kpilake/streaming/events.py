@@ -56,9 +56,9 @@ def read_event_files(spark: SparkSession, path: str, max_files_per_trigger: int
     """Messages stored as Parquet under ``path`` (a folder, or a single file), read as a stream.
 
     The path is given as a glob so that a single file and a folder of files are both accepted; new
-    files arriving in the folder are picked up by later micro-batches.
+    files arriving anywhere below the folder are picked up by later micro-batches.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path.rstrip("/") + "*")
