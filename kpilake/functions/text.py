@@ -56,7 +56,8 @@ def nfc_unstable_class() -> str:
 
     Derived from the running Python's Unicode database: characters that NFC rewrites on their
     own, combining marks, and characters that compose with a preceding one. A string with none of
-    them is already in NFC.
+    them is already in NFC. Marks are matched by their general category (one table lookup per
+    character); only the few dozen other ranges are listed, which keeps the test cheap.
     """
     unstable: set[int] = set()
     for cp in range(0x80, sys.maxunicode + 1):
@@ -73,11 +74,11 @@ def nfc_unstable_class() -> str:
     # Hangul vowel and trailing jamo compose with a preceding syllable part.
     unstable.update(range(0x1161, 0x1176))
     unstable.update(range(0x11A8, 0x11C3))
+    others = sorted(cp for cp in unstable if not unicodedata.category(chr(cp)).startswith("M"))
     body = "".join(
-        f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}"
-        for lo, hi in _ranges(sorted(unstable))
+        f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}" for lo, hi in _ranges(others)
     )
-    return f"[{body}]"
+    return f"[\\p{{M}}{body}]"
 
 
 @pandas_udf(T.StringType())
