@@ -63,7 +63,9 @@ def test_upsert_is_idempotent(spark, sf001):
 
 def test_unit_summary_matches_sql(spark, sf001):
     got = rows(gold.summary(spark, sf001).drop("built_at"))
-    assert got == duck(gold.UNIT_SUMMARY_SQL, sf001, ["silver_kpis"])
+    want = duck(gold.UNIT_SUMMARY_SQL, sf001, ["silver_kpis"])
+    assert got == [r[:-1] for r in want]
+    assert {r[-1].isoformat() for r in want} <= {DEFAULT_RUN_TS.isoformat()}
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
