@@ -46,9 +46,21 @@ def _log_union(log: DataFrame, *entries: DataFrame) -> DataFrame:
     return log
 
 
-def ingest_step(spark: SparkSession, root: str, out: str, batch_id: int | None = None) -> tuple[str, int, str, int]:
+def _ledger(spark: SparkSession, root: str, out: str) -> DataFrame:
+    ledger = read_table(spark, root, "ingest_ledger")
+    try:
+        written = spark.read.parquet(f"{out}/ingest_ledger")
+    except Exception:  # no outcome written yet
+        return ledger
+    return ledger.unionByName(written.select(*ledger.columns))
+
+
+def ingest_step(
+    spark: SparkSession, root: str, out: str, files: DataFrame | None = None, batch_id: int | None = None
+) -> tuple[str, int, str, int]:
     """(status, rows, detail, batch_id) of the Bronze run; FAILED when documents were pending but none gave a row."""
-    files, ledger = read_table(spark, root, "report_files"), read_table(spark, root, "ingest_ledger")
+    files = files if files is not None else read_table(spark, root, "report_files")
+    ledger = _ledger(spark, root, out)
     batch_id = batch_id if batch_id is not None else I.next_batch_id(ledger)
     batch = I.documents_to_bronze(files, ledger, batch_id)
     outcomes = batch.outcomes.checkpoint()
@@ -72,7 +84,7 @@ def silver_step(
     log = _log_union(read_table(spark, root, "publish_log"), *_new_log(spark, out))
     bronze = read_bronze(spark, root).unionByName(_new_bronze(spark, out))
     pending_ids = [r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect()]
-    silver = read_silver_table(spark, root)
+    silver = current_silver(spark, root, out)
     if not pending_ids:
         return "SKIPPED", 0, "no pending Bronze batch", silver
     pending = bronze.filter(F.col("batch_id").isin(pending_ids))
@@ -128,6 +140,26 @@ def gold_step(
     return "SUCCESS", sum(counts.values()), ", ".join(f"{n}={c}" for n, c in counts.items())
 
 
+def current_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Silver as the refreshes left it: each period from the newest run that wrote it, else as given."""
+    base = read_silver_table(spark, root).select(*SILVER_COLUMNS)
+    try:
+        written = spark.read.parquet(f"{out}/silver/silver_kpis")
+    except Exception:  # no Silver run written yet
+        return base
+    published = (
+        spark.read.parquet(f"{out}/publish_log")
+        .filter((F.col("action") == "PUBLISH") & (F.col("table_name") == "silver_kpis"))
+        .select(F.col("run_id").alias("run"), "period", "seq")
+    )
+    runs = written.select("period", "run").distinct()
+    newest = published.join(runs, ["period", "run"], "left_semi").groupBy("period").agg(
+        F.max_by("run", "seq").alias("run")
+    )
+    live = written.join(newest, ["period", "run"], "left_semi").select(*SILVER_COLUMNS)
+    return base.join(newest.select("period"), "period", "left_anti").unionByName(live)
+
+
 def _new_bronze(spark: SparkSession, out: str) -> DataFrame:
     try:
         return conform(spark.read.parquet(f"{out}/bronze/bronze_kpis"), BRONZE_SCHEMA)
@@ -143,12 +175,20 @@ def _new_log(spark: SparkSession, out: str) -> list[DataFrame]:
 
 
 def refresh_all_layers(
-    spark: SparkSession, root: str, out: str | None = None, run_ts: datetime = DEFAULT_RUN_TS
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    run_ts: datetime = DEFAULT_RUN_TS,
+    files: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the three layer jobs in order, stopping at the first failure; one report row per step run."""
+    """Run the three layer jobs in order, stopping at the first failure; one report row per step run.
+
+    ``files`` limits the Bronze run to some staged files (a stream's micro-batch); by default all
+    staged files of ``root`` are considered and the ledger decides which are pending.
+    """
     out = (out or f"{work_dir(spark)}/refresh-{run_label('lake', datetime.now())}").rstrip("/")
     report: list[tuple] = []
-    status, rows, detail, batch_id = ingest_step(spark, root, out)
+    status, rows, detail, batch_id = ingest_step(spark, root, out, files)
     report.append(("documents_to_bronze", status, f"batch_{batch_id}", rows, detail))
     if status != "FAILED":
         silver_id = run_label("run_silver", run_ts)

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpilake.sources.tables import table_path
 from kpilake.streaming import events as EV
+from kpilake.streaming import reports as RS
 
 
 def events_bronze(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Bronze rows of every message in ``kpi_events``, appended exactly once by the event stream."""
     return EV.run_events_to_bronze(spark, table_path(root, "kpi_events"), out_dir)
+
+
+def report_files_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh reports of the stream over ``report_files``: one refresh of all layers per micro-batch."""
+    return RS.run_report_stream(spark, root, table_path(root, "report_files"), out_dir)

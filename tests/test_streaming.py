@@ -64,3 +64,27 @@ def test_stream_equals_batch_over_same_messages(spark, sf001):
     expected = EV.events_to_bronze(EV.message_records(EV.parse_messages(batch)), 0)
     cols = [c for c in EV.EVENT_BRONZE_COLUMNS if c != "batch_id"]
     assert rows(streamed.select(*cols)) == rows(expected.select(*cols))
+
+
+def test_report_stream_refreshes_each_arrival_once(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from kpilake.streaming import reports as RS
+
+    root = f"{data_dir}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="reports-")
+    inbox, out = f"{folder}/inbox", f"{folder}/out"
+    staged = spark.read.parquet(f"{root}/report_files.parquet")
+    first_half = F.abs(F.hash("path")) % 2 == 0
+    staged.filter(first_half).coalesce(1).write.parquet(f"{inbox}/arrival1")
+
+    first = RS.run_report_stream(spark, root, inbox, out)
+    assert first.filter(F.col("step") == "documents_to_bronze").count() == 1
+    assert RS.run_report_stream(spark, root, inbox, out).count() == first.count()
+
+    staged.filter(~first_half).coalesce(1).write.parquet(f"{inbox}/arrival2")
+    second = RS.run_report_stream(spark, root, inbox, out)
+    ingests = second.filter(F.col("step") == "documents_to_bronze").collect()
+    assert len(ingests) == 2 and len({r.run_id for r in ingests}) == 2
+    ledger = spark.read.parquet(f"{out}/ingest_ledger")
+    assert ledger.select("source_path").distinct().count() == ledger.count()
