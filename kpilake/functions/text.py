@@ -23,7 +23,8 @@ WHITESPACE_CLASS = (
     r"[\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regex.
+WHITESPACE_CHARS = "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace())
 
 
 def col_of(c: Column | str) -> Column:
@@ -32,7 +33,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_spaces(c: Column | str) -> Column:
