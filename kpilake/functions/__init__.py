@@ -11,7 +11,7 @@ from kpilake.functions.measure import parse_measure
 from kpilake.functions.metrics import completion_pct, growth_pct
 from kpilake.functions.period import default_period, extract_period, period_sort_key
 from kpilake.functions.status import normalize_status
-from kpilake.functions.text import collapse_spaces, nfc, strip
+from kpilake.functions.text import collapse_spaces, nfc, nfc_columns, strip
 
 __all__ = [
     "clean_code",
@@ -21,6 +21,7 @@ __all__ = [
     "extract_period",
     "growth_pct",
     "nfc",
+    "nfc_columns",
     "normalize_status",
     "parse_measure",
     "period_sort_key",

@@ -13,7 +13,7 @@ import sys
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -91,3 +91,28 @@ def nfc(c: Column | str) -> Column:
     """Unicode NFC. Only values containing a character that NFC can change are sent to Python."""
     c = col_of(c)
     return F.coalesce(_nfc_batch(F.when(c.rlike(nfc_unstable_class()), c)), c)
+
+
+@pandas_udf(T.ArrayType(T.StringType()))
+def _nfc_arrays(values: pd.Series) -> pd.Series:
+    def one(texts):
+        if texts is None:
+            return None
+        return [v if v is None else unicodedata.normalize("NFC", v) for v in texts]
+
+    return values.map(one)
+
+
+def nfc_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """NFC of several text columns with one pre-check and one Python call per row that needs it.
+
+    The columns of a row are tested together (one regex over their concatenation); only rows with a
+    character NFC can change send their values, as one array, to the Arrow-batched helper.
+    """
+    probe = F.concat_ws("\u0001", *[F.col(n) for n in names]).rlike(nfc_unstable_class())
+    fixed = "_nfc_fixed"
+    out = df.withColumn(fixed, _nfc_arrays(F.when(probe, F.array(*[F.col(n) for n in names]))))
+    for i, n in enumerate(names):
+        out = out.withColumn(n, F.when(F.col(fixed).isNotNull(), F.col(fixed)[i]).otherwise(F.col(n)))
+    return out.drop(fixed)
+

@@ -15,6 +15,7 @@ from kpilake.functions import (
     clean_code,
     extract_period,
     nfc,
+    nfc_columns,
     normalize_status,
     parse_measure,
     period_sort_key,
@@ -52,9 +53,10 @@ def unique_records(records: DataFrame) -> DataFrame:
 
 def normalize_records(records: DataFrame) -> DataFrame:
     """NFC every text field and give missing fields their defaults ('N/A', or '' for cause/action)."""
+    records = nfc_columns(records, RECORD_FIELDS)
     cols = [F.col(c) for c in records.columns if c not in RECORD_FIELDS]
     for f in RECORD_FIELDS:
-        value = nfc(F.col(f))
+        value = F.col(f)
         if f in EMPTY_DEFAULT_FIELDS:
             value = F.coalesce(value, F.lit(""))
         elif f not in ("kpi_code", "period"):
