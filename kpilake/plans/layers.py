@@ -37,7 +37,8 @@ REPORT_SCHEMA = "step string, status string, run_id string, rows bigint, detail
 
 
 def _write_log(entry: DataFrame, out: str, seq: int) -> None:
-    entry.coalesce(1).write.mode("overwrite").parquet(f"{out}/publish_log/seq={seq}")
+    """Append one log entry as its own folder; an existing entry with that seq means another writer won."""
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{out}/publish_log/seq={seq}")
 
 
 def _log_union(log: DataFrame, *entries: DataFrame) -> DataFrame:
@@ -92,10 +93,10 @@ def silver_step(
     merged = merged.checkpoint()
     losers = losers.checkpoint()
     if losers.limit(1).count() > 0:
-        losers.write.mode("overwrite").parquet(f"{out}/silver/discarded/run={run_id}")
+        losers.write.mode("errorifexists").parquet(f"{out}/silver/discarded/run={run_id}")
     touched = winners.select("period").distinct()
     staged = merged.join(touched, "period", "left_semi")
-    staged.write.mode("overwrite").partitionBy("period").parquet(f"{out}/silver/silver_kpis/run={run_id}")
+    staged.write.mode("errorifexists").partitionBy("period").parquet(f"{out}/silver/silver_kpis/run={run_id}")
 
     seq = C.next_seq(log)
     items = touched.select(F.lit("silver_kpis").alias("table_name"), "period", F.lit(run_id).alias("run_id"))
@@ -125,7 +126,7 @@ def gold_step(
     except Q.DataQualityError as e:
         return "FAILED", 0, str(e)
     for name in MARTS:
-        marts[name].write.mode("overwrite").parquet(f"{out}/gold/{name}/run={run_id}")
+        marts[name].write.mode("errorifexists").parquet(f"{out}/gold/{name}/run={run_id}")
     log = _log_union(read_table(spark, root, "publish_log"), *_new_log(spark, out))
     seq = C.next_seq(log)
     items = spark.createDataFrame([(m, None, run_id) for m in MARTS], "table_name string, period string, run_id string")
