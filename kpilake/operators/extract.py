@@ -4,8 +4,9 @@
 - ``docx_text``: the one per-file step Spark cannot express (unzip, parse WordprocessingML). It runs
   in ``mapInPandas`` with the standard library only, one file at a time inside Arrow batches that the
   session bounds by bytes. It emits the plain text and the table rows of each document.
-- ``extract_table_rows``: the offline default extractor, written as Spark expressions over the
-  emitted table rows (``posexplode``, header filtering, cell repair).
+- ``extract_table_rows`` / ``table_replies``: the offline default extractor, written as Spark
+  array functions over each document's table rows (``transform``/``filter``: header filtering, cell
+  repair), so a document's reply is built inside its own row from a single parse.
 - ``extract_records`` / ``extract_with_retry``: a pluggable extractor (for example a hosted model
   client) called per document inside ``mapInPandas``, created once per partition, with bounded
   retries on quota errors. Concurrency against an external service is set by the caller's
@@ -164,34 +165,46 @@ def repair_code(cell: Column) -> Column:
     return F.regexp_replace(squeezed, CODE_REPAIR_PATTERN, "$1-$2")
 
 
-def extract_table_rows(documents: DataFrame) -> DataFrame:
-    """Nine-field records from the KPI tables of parsed documents, one per table data row.
+def _table_record(cells: Column, pos: Column, period: Column) -> Column:
+    """One table row's record as a struct: position, whether it is a data row, and the nine fields."""
+    cell = {f: collapse_spaces(F.try_element_at(cells, F.lit(i))) for f, i in TABLE_CELLS.items()}
+    first = F.upper(F.coalesce(cell["kpi_code"], F.lit("")))
+    is_data = ~first.rlike(HEADER_CELL_PATTERN) & F.array_join(cells, "").rlike(r"\S")
+    fields = {
+        "kpi_code": repair_code(F.coalesce(F.try_element_at(cells, F.lit(1)), F.lit(""))),
+        "period": period,
+    }
+    for f in RECORD_FIELDS:
+        if f not in fields:
+            default = "" if f in EMPTY_DEFAULT_FIELDS else "N/A"
+            v = cell[f]
+            fields[f] = F.when(v.isNull() | (v == ""), F.lit(default)).otherwise(v)
+    return F.struct(
+        pos.cast("long").alias("table_pos"),
+        is_data.alias("is_data"),
+        *[fields[f].alias(f) for f in RECORD_FIELDS],
+    )
+
+
+def table_records(documents: DataFrame) -> Column:
+    """The data rows of a parsed document's KPI table, as an array of records, built in place.
 
     Header rows, repeated on every page, and blank rows are dropped. Cells are stripped and their
     inner white space collapsed; a missing cell gives 'N/A' (or '' for cause and action). Every
-    record carries the document's period from its title.
+    record carries the document's period from its title. The work stays inside the document's row,
+    so no shuffle or regrouping is needed however many rows a table has.
     """
+    period = document_period(F.col("text"))
+    records = F.transform("table_rows", lambda cells, i: _table_record(cells, i, period))
+    return F.filter(records, lambda r: r["is_data"])
+
+
+def extract_table_rows(documents: DataFrame) -> DataFrame:
+    """Nine-field records from the KPI tables of parsed documents, one per table data row."""
     rows = documents.filter(F.col("ok")).select(
-        F.col("path").alias("source_path"),
-        document_period(F.col("text")).alias("doc_period"),
-        F.posexplode("table_rows").alias("table_pos", "cells"),
-    )
-    cell = {f: collapse_spaces(F.try_element_at("cells", F.lit(i))) for f, i in TABLE_CELLS.items()}
-    first = F.upper(F.coalesce(cell["kpi_code"], F.lit("")))
-    data = rows.filter(
-        ~first.rlike(HEADER_CELL_PATTERN) & (F.array_join(F.col("cells"), "").rlike(r"\S"))
+        F.col("path").alias("source_path"), F.explode(table_records(documents)).alias("r")
     )
-    fields = {
-        "kpi_code": repair_code(F.coalesce(F.try_element_at("cells", F.lit(1)), F.lit(""))),
-        "period": F.col("doc_period"),
-    }
-    for f in RECORD_FIELDS:
-        if f in fields:
-            continue
-        default = "" if f in EMPTY_DEFAULT_FIELDS else "N/A"
-        v = cell[f]
-        fields[f] = F.when(v.isNull() | (v == ""), F.lit(default)).otherwise(v)
-    return data.select("source_path", "table_pos", *[fields[f].alias(f) for f in RECORD_FIELDS])
+    return rows.select("source_path", "r.table_pos", *[F.col(f"r.{f}") for f in RECORD_FIELDS])
 
 
 def table_rows_as_records(text: str | None, rows: list[list[str]] | None) -> list[dict[str, str]]:
@@ -215,15 +228,14 @@ def table_rows_as_records(text: str | None, rows: list[list[str]] | None) -> lis
 
 
 def table_replies(documents: DataFrame) -> DataFrame:
-    """Per document: the default extractor's reply, a JSON array of its records in table order.
-
-    The group is one document, whose rows all came from one file, so it is bounded by file size.
-    """
-    recs = extract_table_rows(documents)
-    per_doc = recs.groupBy("source_path").agg(
-        F.sort_array(F.collect_list(F.struct("table_pos", F.struct(*RECORD_FIELDS).alias("r")))).alias("rs")
+    """Per parsed document: the default extractor's reply (a JSON array of its records, in table
+    order) or its parse error."""
+    records = F.transform(table_records(documents), lambda r: F.struct(*[r[f].alias(f) for f in RECORD_FIELDS]))
+    return documents.select(
+        F.col("path").alias("source_path"),
+        F.when(F.col("ok"), F.to_json(records)).alias("response"),
+        F.col("error"),
     )
-    return per_doc.select("source_path", F.to_json(F.col("rs.r")).alias("response"))
 
 
 # ---- pluggable extractor -------------------------------------------------------------------------
@@ -316,27 +328,13 @@ def extract_records(
     """
     if extractor_factory is not None:
         return extract_with_retry(files, extractor_factory, **retry)
-    routed = files.select("path", extension("path").alias("ext")).filter(
-        F.col("ext").isin(*SUPPORTED_EXTENSIONS)
-    )
-    docs = docx_documents(files)
-    replies = table_replies(docs)
-    errors = docs.select(F.col("path").alias("source_path"), "error")
-    return (
-        routed.select(F.col("path").alias("source_path"), "ext")
-        .join(replies, "source_path", "left")
-        .join(errors, "source_path", "left")
-        .withColumn(
-            "error",
-            F.when(F.col("ext") == ".pdf", F.lit("PDF needs a model extractor")).otherwise(F.col("error")),
-        )
-        .select(
-            "source_path",
-            F.when(F.col("error").isNull(), F.coalesce(F.col("response"), F.lit("[]"))).alias("response"),
-            F.lit(1).alias("attempts"),
-            "error",
-        )
+    docx = table_replies(docx_documents(files))
+    pdf = files.filter(extension("path") == ".pdf").select(
+        F.col("path").alias("source_path"),
+        F.lit(None).cast("string").alias("response"),
+        F.lit("PDF needs a model extractor").alias("error"),
     )
+    return docx.unionByName(pdf).select("source_path", "response", F.lit(1).alias("attempts"), "error")
 
 
 # ---- stored replies ------------------------------------------------------------------------------
