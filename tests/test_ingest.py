@@ -230,3 +230,27 @@ def test_pending_version_rules(spark):
     assert sorted(r.path for r in I.pending_documents(files, ledger).collect()) == ["A.docx", "b.docx", "c.docx"]
     assert I.next_batch_id(ledger) == 2
     assert I.next_batch_id(ledger.limit(0)) == 1
+
+
+def test_extract_with_retry_runs_a_client_per_partition(spark):
+    class FlakyClient:
+        """A made-up model client: the first call for each document hits a quota error."""
+
+        def __init__(self):
+            self.seen: set[str] = set()
+
+        def __call__(self, document: dict) -> str:
+            if document["path"] not in self.seen:
+                self.seen.add(document["path"])
+                raise RuntimeError("429 RESOURCE_EXHAUSTED")
+            return json.dumps([{"kpi_code": "VP-MT01", "period": "Q1/2025", "status": "Đạt"}])
+
+    files = files_df(spark, [("staging/q1/report.docx", REPORT), ("staging/q1/scan.PDF", b"%PDF-1.4"), ("x.txt", b"t")])
+    got = {
+        r.source_path: (r.attempts, r.error, json.loads(r.response)[0]["kpi_code"])
+        for r in X.extract_with_retry(files, FlakyClient, waits=(0.0, 0.0), partitions=2).collect()
+    }
+    assert got == {
+        "staging/q1/report.docx": (2, None, "VP-MT01"),
+        "staging/q1/scan.PDF": (2, None, "VP-MT01"),
+    }
