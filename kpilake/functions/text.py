@@ -41,31 +41,22 @@ def collapse_spaces(c: Column | str) -> Column:
     return strip(F.regexp_replace(col_of(c), f"{WHITESPACE_CLASS}+", " "))
 
 
-def _ranges(code_points: list[int]) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for cp in code_points:
-        if out and out[-1][1] == cp - 1:
-            out[-1] = (out[-1][0], cp)
-        else:
-            out.append((cp, cp))
-    return out
-
-
 @functools.lru_cache(maxsize=1)
-def nfc_unstable_class() -> str:
-    """Regex class of the characters whose presence means NFC may change a string.
+def nfc_unstable_chars() -> str:
+    """The characters whose presence means NFC may change a string, as one string.
 
-    Derived from the running Python's Unicode database: characters that NFC rewrites on their
-    own, combining marks, and characters that compose with a preceding one. A string with none of
-    them is already in NFC. Marks are matched by their general category (one table lookup per
-    character); only the few dozen other ranges are listed, which keeps the test cheap.
+    Derived from the running Python's Unicode database: every combining mark, characters that NFC
+    rewrites on their own, and characters that compose with a preceding one. A string with none of
+    them is already in NFC.
     """
     unstable: set[int] = set()
     for cp in range(0x80, sys.maxunicode + 1):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
-        if unicodedata.combining(ch) or unicodedata.normalize("NFC", ch) != ch:
+        if unicodedata.category(ch).startswith("M") or unicodedata.combining(ch):
+            unstable.add(cp)
+        elif unicodedata.normalize("NFC", ch) != ch:
             unstable.add(cp)
         decomposition = unicodedata.decomposition(ch)
         if decomposition and not decomposition.startswith("<"):
@@ -75,11 +66,16 @@ def nfc_unstable_class() -> str:
     # Hangul vowel and trailing jamo compose with a preceding syllable part.
     unstable.update(range(0x1161, 0x1176))
     unstable.update(range(0x11A8, 0x11C3))
-    others = sorted(cp for cp in unstable if not unicodedata.category(chr(cp)).startswith("M"))
-    body = "".join(
-        f"\\x{{{lo:x}}}" if lo == hi else f"\\x{{{lo:x}}}-\\x{{{hi:x}}}" for lo, hi in _ranges(others)
-    )
-    return f"[\\p{{M}}{body}]"
+    return "".join(chr(cp) for cp in sorted(unstable))
+
+
+def may_change_under_nfc(c: Column) -> Column:
+    """True when ``c`` holds a character NFC can change: deleting those characters shortens it.
+
+    ``translate`` looks each character up in a hash table, far cheaper than a regex class of
+    thousands of code points.
+    """
+    return F.length(F.translate(c, nfc_unstable_chars(), "")) < F.length(c)
 
 
 @pandas_udf(T.StringType())
@@ -90,7 +86,7 @@ def _nfc_batch(values: pd.Series) -> pd.Series:
 def nfc(c: Column | str) -> Column:
     """Unicode NFC. Only values containing a character that NFC can change are sent to Python."""
     c = col_of(c)
-    return F.coalesce(_nfc_batch(F.when(c.rlike(nfc_unstable_class()), c)), c)
+    return F.coalesce(_nfc_batch(F.when(may_change_under_nfc(c), c)), c)
 
 
 @pandas_udf(T.ArrayType(T.StringType()))
@@ -106,10 +102,10 @@ def _nfc_arrays(values: pd.Series) -> pd.Series:
 def nfc_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """NFC of several text columns with one pre-check and one Python call per row that needs it.
 
-    The columns of a row are tested together (one regex over their concatenation); only rows with a
+    The columns of a row are tested together (one check over their concatenation); only rows with a
     character NFC can change send their values, as one array, to the Arrow-batched helper.
     """
-    probe = F.concat_ws("\u0001", *[F.col(n) for n in names]).rlike(nfc_unstable_class())
+    probe = may_change_under_nfc(F.concat_ws("\u0001", *[F.col(n) for n in names]))
     fixed = "_nfc_fixed"
     out = df.withColumn(fixed, _nfc_arrays(F.when(probe, F.array(*[F.col(n) for n in names]))))
     for i, n in enumerate(names):
