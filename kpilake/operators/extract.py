@@ -5,8 +5,8 @@
   in ``mapInPandas`` with the standard library only, one file at a time inside Arrow batches that the
   session bounds by bytes. It emits the plain text and the table rows of each document.
 - ``extract_table_rows`` / ``table_replies``: the offline default extractor, written as Spark
-  array functions over each document's table rows (``transform``/``filter``: header filtering, cell
-  repair), so a document's reply is built inside its own row from a single parse.
+  expressions over the exploded table rows (header filtering, cell repair); each document is
+  parsed once and its reply regrouped from its own rows.
 - ``extract_records`` / ``extract_with_retry``: a pluggable extractor (for example a hosted model
   client) called per document inside ``mapInPandas``, created once per partition, with bounded
   retries on quota errors. Concurrency against an external service is set by the caller's
@@ -186,25 +186,31 @@ def _table_record(cells: Column, pos: Column, period: Column) -> Column:
     )
 
 
-def table_records(documents: DataFrame) -> Column:
-    """The data rows of a parsed document's KPI table, as an array of records, built in place.
+def _table_rows(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per table row of each document (documents without rows kept, with NULL cells)."""
+    return documents.select(
+        F.col("path").alias("source_path"),
+        *keep,
+        document_period(F.col("text")).alias("doc_period"),
+        F.posexplode_outer("table_rows").alias("table_pos", "cells"),
+    )
+
+
+def extract_table_rows(documents: DataFrame) -> DataFrame:
+    """Nine-field records from the KPI tables of parsed documents, one per table data row.
 
     Header rows, repeated on every page, and blank rows are dropped. Cells are stripped and their
     inner white space collapsed; a missing cell gives 'N/A' (or '' for cause and action). Every
-    record carries the document's period from its title. The work stays inside the document's row,
-    so no shuffle or regrouping is needed however many rows a table has.
+    record carries the document's period from its title.
     """
-    period = document_period(F.col("text"))
-    records = F.transform("table_rows", lambda cells, i: _table_record(cells, i, period))
-    return F.filter(records, lambda r: r["is_data"])
-
-
-def extract_table_rows(documents: DataFrame) -> DataFrame:
-    """Nine-field records from the KPI tables of parsed documents, one per table data row."""
-    rows = documents.filter(F.col("ok")).select(
-        F.col("path").alias("source_path"), F.explode(table_records(documents)).alias("r")
+    rows = _table_rows(documents.filter(F.col("ok")))
+    rec = _table_record(F.col("cells"), F.col("table_pos"), F.col("doc_period"))
+    return (
+        rows.filter(F.col("cells").isNotNull())
+        .select("source_path", rec.alias("r"))
+        .filter(F.col("r.is_data"))
+        .select("source_path", "r.table_pos", *[F.col(f"r.{f}") for f in RECORD_FIELDS])
     )
-    return rows.select("source_path", "r.table_pos", *[F.col(f"r.{f}") for f in RECORD_FIELDS])
 
 
 def table_rows_as_records(text: str | None, rows: list[list[str]] | None) -> list[dict[str, str]]:
@@ -228,13 +234,26 @@ def table_rows_as_records(text: str | None, rows: list[list[str]] | None) -> lis
 
 
 def table_replies(documents: DataFrame) -> DataFrame:
-    """Per parsed document: the default extractor's reply (a JSON array of its records, in table
-    order) or its parse error."""
-    records = F.transform(table_records(documents), lambda r: F.struct(*[r[f].alias(f) for f in RECORD_FIELDS]))
-    return documents.select(
-        F.col("path").alias("source_path"),
-        F.when(F.col("ok"), F.to_json(records)).alias("response"),
-        F.col("error"),
+    """Per parsed document: the default extractor's reply or its parse error.
+
+    The reply is a JSON array of the document's records in table order. Rows are regrouped by
+    document, a group bounded by the size of one file; every document is parsed once.
+    """
+    rows = _table_rows(documents, "ok", "error")
+    rec = _table_record(F.col("cells"), F.col("table_pos"), F.col("doc_period"))
+    entry = F.when(
+        F.col("cells").isNotNull() & rec["is_data"],
+        F.struct(rec["table_pos"].alias("pos"), F.struct(*[rec[f].alias(f) for f in RECORD_FIELDS]).alias("r")),
+    )
+    per_doc = rows.groupBy("source_path").agg(
+        F.first("ok").alias("ok"),
+        F.first("error").alias("error"),
+        F.sort_array(F.collect_list(entry)).alias("entries"),
+    )
+    return per_doc.select(
+        "source_path",
+        F.when(F.col("ok"), F.to_json(F.col("entries.r"))).alias("response"),
+        "error",
     )
 
 
