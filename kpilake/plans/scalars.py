@@ -22,6 +22,18 @@ from kpilake.functions import (
 from kpilake.operators.records import is_kpi_code
 from kpilake.sources.tables import read_bronze, read_table
 
+# Reference SQL (DuckDB dialect) for the period rules over every distinct raw period text.
+PERIOD_LABELS_SQL = """
+SELECT DISTINCT period AS period_text, nullif(regexp_extract(upper(period), 'Q[1-4]/[0-9]{4}'), '') AS period
+FROM raw_kpi_records WHERE period IS NOT NULL
+"""
+
+SORT_KEYS_SQL = """
+SELECT DISTINCT period AS period_text,
+       CASE WHEN regexp_matches(period, 'Q[0-9]/[0-9]{4}') THEN CAST(regexp_extract(period, 'Q([0-9])/([0-9]{4})', 2) AS INT) * 10 + CAST(regexp_extract(period, 'Q([0-9])/([0-9]{4})', 1) AS INT) END AS sort_key
+FROM raw_kpi_records WHERE period IS NOT NULL
+"""
+
 
 def status_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw status (NULL included) with its normalised verdict."""

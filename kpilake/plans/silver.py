@@ -29,6 +29,24 @@ SELECT * EXCLUDE (rk) FROM (
 WHERE rk = 1
 """
 
+DISCARDED_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY kpi_code, period ORDER BY batch_id DESC, source_path DESC, row_pos ASC) AS rk
+  FROM bronze_kpis)
+WHERE rk > 1
+"""
+
+NEWEST_BATCH_SQL = """
+SELECT * FROM bronze_kpis WHERE batch_id = (SELECT max(batch_id) FROM bronze_kpis)
+"""
+
+PENDING_ROWS_SQL = """
+SELECT * FROM bronze_kpis
+WHERE batch_id NOT IN (
+  SELECT unnest(consumed_batches) FROM publish_log WHERE action = 'PUBLISH' AND ref = 'main')
+"""
+
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "publish_log")
