@@ -48,6 +48,49 @@ FROM ingest_ledger
 GROUP BY batch_id
 """
 
+PARSED_REPLIES_SQL = """
+WITH replies AS (
+  SELECT batch_id, source_path, response FROM extraction_results
+  WHERE response IS NOT NULL AND json_valid(response) AND json_type(response::JSON) = 'ARRAY'
+), elements AS (
+  SELECT batch_id, source_path, (u.i - 1) AS row_pos, u.elem
+  FROM replies, unnest(CAST(response::JSON AS JSON[])) WITH ORDINALITY AS u(elem, i)
+)
+SELECT batch_id, source_path, row_pos,
+       coalesce(json_extract_string(elem, '$.kpi_code'), 'N/A') AS kpi_code,
+       coalesce(json_extract_string(elem, '$.period'), 'N/A') AS period,
+       coalesce(json_extract_string(elem, '$.objective'), 'N/A') AS objective,
+       coalesce(json_extract_string(elem, '$.frequency'), 'N/A') AS frequency,
+       coalesce(json_extract_string(elem, '$.target_text'), 'N/A') AS target_text,
+       coalesce(json_extract_string(elem, '$.actual_text'), 'N/A') AS actual_text,
+       coalesce(json_extract_string(elem, '$.status'), 'N/A') AS status,
+       coalesce(json_extract_string(elem, '$.cause'), '') AS cause,
+       coalesce(json_extract_string(elem, '$.corrective_action'), '') AS corrective_action
+FROM elements WHERE json_type(elem) = 'OBJECT'
+"""
+
+DOCUMENT_OUTCOMES_SQL = """
+WITH replies AS (
+  SELECT DISTINCT batch_id, source_path, response FROM extraction_results
+), elements AS (
+  SELECT batch_id, source_path, u.elem
+  FROM replies, unnest(CAST(response::JSON AS JSON[])) AS u(elem)
+  WHERE response IS NOT NULL AND json_valid(response) AND json_type(response::JSON) = 'ARRAY'
+), kept AS (
+  SELECT batch_id, source_path, count(*) AS n FROM elements
+  WHERE json_type(elem) = 'OBJECT' AND contains(upper(json_extract_string(elem, '$.kpi_code')), 'MT')
+  GROUP BY batch_id, source_path
+), docs AS (
+  SELECT r.batch_id, r.source_path, coalesce(k.n, 0) AS kept_rows
+  FROM (SELECT DISTINCT batch_id, source_path FROM replies) r
+  LEFT JOIN kept k ON k.batch_id = r.batch_id AND k.source_path = r.source_path
+)
+SELECT batch_id, source_path, kept_rows,
+       CASE WHEN kept_rows > 0 THEN 'SUCCESS' ELSE 'FAILED' END AS outcome,
+       NOT bool_or(kept_rows > 0) OVER (PARTITION BY batch_id) AS run_failed
+FROM docs
+"""
+
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_files")
