@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpilake.operators import extract as X
 from kpilake.operators import ingest as I
+from kpilake.plans.records import BRONZE_ROWS_SQL
 from kpilake.sources.tables import read_table
 
 # Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
@@ -91,6 +92,11 @@ SELECT batch_id, source_path, kept_rows,
 FROM docs
 """
 
+# Bronze rows from stored replies: the replies parsed as above, then cleaned like extracted records.
+STORED_REPLIES_BRONZE_SQL = BRONZE_ROWS_SQL.replace(
+    "SELECT * FROM raw_kpi_records", f"SELECT * FROM ({PARSED_REPLIES_SQL})"
+)
+
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "report_files")
