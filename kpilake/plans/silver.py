@@ -47,6 +47,47 @@ WHERE batch_id NOT IN (
   SELECT unnest(consumed_batches) FROM publish_log WHERE action = 'PUBLISH' AND ref = 'main')
 """
 
+# The Silver rules as SQL, one row per table: each rule's violation count and the rows it counts.
+_RULE_VIOLATIONS = {
+    "non_empty": ("CASE WHEN count(*) = 0 THEN 1 ELSE 0 END", "{table}"),
+    "not_null": ("count(*) FILTER (WHERE kpi_code IS NULL OR status IS NULL)", "{table}"),
+    "unique_checksum": (
+        "count(*) - count(DISTINCT checksum) - coalesce(max(CASE WHEN checksum IS NULL THEN 1 ELSE 0 END), 0)",
+        "{table}",
+    ),
+    "unique_key": ("count(*)", "(SELECT 1 FROM {table} GROUP BY kpi_code, period HAVING count(*) > 1)"),
+    "known_period": ("count(*) FILTER (WHERE period = 'UNKNOWN_KY')", "{table}"),
+}
+
+
+def _rule_sql(rule: str, tables: tuple[str, ...] = ("bronze_kpis", "silver_kpis")) -> str:
+    violations, source = _RULE_VIOLATIONS[rule]
+    parts = [
+        f"SELECT '{t}' AS table_name, '{rule}' AS rule, CAST({violations} AS BIGINT) AS violations"
+        f" FROM {source.format(table=t)}"
+        for t in tables
+    ]
+    return "SELECT table_name, rule, violations, violations = 0 AS passed FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+NON_EMPTY_SQL = _rule_sql("non_empty")
+NOT_NULL_SQL = _rule_sql("not_null")
+UNIQUE_CHECKSUM_SQL = _rule_sql("unique_checksum")
+UNIQUE_KEY_SQL = _rule_sql("unique_key")
+KNOWN_PERIOD_SQL = _rule_sql("known_period")
+
+BATCH_FAULTS_SQL = """
+SELECT batch_id, count(*) AS rows,
+       count(*) FILTER (WHERE period = 'UNKNOWN_KY') AS unknown_period_rows,
+       count(*) - count(DISTINCT checksum) - max(CASE WHEN checksum IS NULL THEN 1 ELSE 0 END)
+         AS repeated_checksum_rows,
+       count(*) FILTER (WHERE period = 'UNKNOWN_KY') > 0 AS blocking
+FROM bronze_kpis
+WHERE batch_id NOT IN (
+  SELECT unnest(consumed_batches) FROM publish_log WHERE action = 'PUBLISH' AND ref = 'main')
+GROUP BY batch_id
+"""
+
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "publish_log")
