@@ -41,9 +41,11 @@ def _sql_chars(text: str) -> str:
     return "(" + " || ".join(f"chr({ord(c)})" for c in text) + ")"
 
 
-_WS = _sql_chars(WHITESPACE_CHARS)
+# The white-space set that strip() removes, as a DuckDB expression for trim().
+SQL_WHITESPACE = _sql_chars(WHITESPACE_CHARS)
+_WS = SQL_WHITESPACE
 
-BRONZE_ROWS_SQL = f"""
+BRONZE_ROWS_SQL = rf"""
 WITH uniq AS (
   SELECT * FROM raw_kpi_records
   QUALIFY row_number() OVER (PARTITION BY batch_id, source_path, row_pos) = 1

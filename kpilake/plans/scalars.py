@@ -20,6 +20,7 @@ from kpilake.functions import (
     unit_from_code,
 )
 from kpilake.operators.records import is_kpi_code
+from kpilake.plans.records import SQL_WHITESPACE
 from kpilake.sources.tables import read_bronze, read_table
 
 # Reference SQL (DuckDB dialect) for the period rules over every distinct raw period text.
@@ -34,6 +35,59 @@ SELECT DISTINCT period AS period_text,
 FROM raw_kpi_records WHERE period IS NOT NULL
 """
 
+# Reference SQL (DuckDB dialect) for the cleaning rules over every distinct raw value.
+_VERDICT = """CASE WHEN contains(st, 'KHÔNG ĐẠT') OR contains(st, 'FAILED') THEN 'KHÔNG ĐẠT'
+            WHEN contains(st, 'CHƯA ĐẾN KỲ') OR contains(st, 'NOT DUE') THEN 'CHƯA ĐẾN KỲ ĐÁNH GIÁ'
+            WHEN contains(st, 'ĐẠT') OR contains(st, 'PASSED') OR contains(st, 'SUCCESS') THEN 'ĐẠT'
+            ELSE trim(replace(st, chr(10), ' '), {ws}) END"""
+
+STATUS_LOOKUP_SQL = f"""
+WITH t AS (
+  SELECT raw_status, trim(upper(coalesce(nfc_normalize(raw_status), 'N/A')), {SQL_WHITESPACE}) AS st
+  FROM (SELECT DISTINCT status AS raw_status FROM raw_kpi_records)
+)
+SELECT raw_status, {_VERDICT.format(ws=SQL_WHITESPACE)} AS status FROM t
+"""
+
+MEASURE_LOOKUP_SQL = f"""
+WITH texts AS (
+  SELECT DISTINCT text FROM (
+    SELECT target_text AS text FROM raw_kpi_records UNION ALL SELECT actual_text FROM raw_kpi_records)
+  WHERE text IS NOT NULL
+), c AS (
+  SELECT text, trim(text, {SQL_WHITESPACE}) AS s,
+         trim(replace(replace(trim(text, {SQL_WHITESPACE}), '%', ''), ',', '.'), {SQL_WHITESPACE}) AS cand
+  FROM texts
+)
+SELECT text,
+       CASE WHEN s IN ('', 'N/A') THEN NULL
+            WHEN regexp_full_match(cand, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(cand AS DOUBLE) END AS value
+FROM c
+"""
+
+UNIT_LOOKUP_SQL = f"""
+SELECT kpi_code,
+       trim(split_part(upper(trim(nfc_normalize(kpi_code), {SQL_WHITESPACE})), '-', 1), {SQL_WHITESPACE}) AS unit_code
+FROM (SELECT DISTINCT kpi_code FROM raw_kpi_records WHERE contains(upper(kpi_code), 'MT'))
+"""
+
+CHECKSUM_AUDIT_SQL = f"""
+WITH f AS (
+  SELECT batch_id, source_path, row_pos, checksum AS stored,
+         sha256(concat_ws('_',
+           trim(coalesce(source_path, ''), {SQL_WHITESPACE}),
+           upper(trim(coalesce(kpi_code, ''), {SQL_WHITESPACE})),
+           upper(trim(coalesce(period, ''), {SQL_WHITESPACE})),
+           lower(trim(coalesce(frequency, ''), {SQL_WHITESPACE})),
+           lower(trim(coalesce(target_text, ''), {SQL_WHITESPACE})),
+           lower(trim(coalesce(actual_text, ''), {SQL_WHITESPACE})),
+           trim(coalesce(status, ''), {SQL_WHITESPACE}))) AS checksum
+  FROM bronze_kpis
+)
+SELECT batch_id, source_path, row_pos, checksum, coalesce(checksum = stored, false) AS matches FROM f
+"""
+
 
 def status_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct raw status (NULL included) with its normalised verdict."""
