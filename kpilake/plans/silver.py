@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpilake.operators import batches as B
 from kpilake.operators import quality as Q
 from kpilake.operators import silver as S
-from kpilake.schema import BRONZE_COLUMNS, DEFAULT_RUN_ID, DEFAULT_RUN_TS
+from kpilake.schema import BRONZE_COLUMNS, DEFAULT_RUN_ID, DEFAULT_RUN_TS, SILVER_COLUMNS
 from kpilake.sources.tables import read_bronze, read_silver_table, read_table
 
 # Reference SQL (DuckDB dialect) for the Silver jobs whose result plain SQL states exactly.
@@ -76,6 +76,33 @@ UNIQUE_CHECKSUM_SQL = _rule_sql("unique_checksum")
 UNIQUE_KEY_SQL = _rule_sql("unique_key")
 KNOWN_PERIOD_SQL = _rule_sql("known_period")
 
+_SILVER_COLUMNS_SQL = ", ".join(SILVER_COLUMNS)
+_DEDUP_RANK = "row_number() OVER (PARTITION BY kpi_code, period ORDER BY batch_id DESC, source_path DESC, row_pos ASC)"
+
+
+def _upsert_sql(bronze_rows: str) -> str:
+    """Silver upserted with the deduplicated ``bronze_rows``, stamped with the default run."""
+    return f"""
+WITH src AS (
+  SELECT * EXCLUDE (batch_id, source_path, row_pos, rk),
+         TIMESTAMPTZ '2027-01-01 00:00:00+00' AS ingested_at, 'run_default' AS run_id
+  FROM (SELECT *, {_DEDUP_RANK} AS rk FROM ({bronze_rows})) WHERE rk = 1
+)
+SELECT {_SILVER_COLUMNS_SQL} FROM silver_kpis s
+WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.kpi_code = s.kpi_code AND src.period = s.period)
+UNION ALL
+SELECT {_SILVER_COLUMNS_SQL} FROM src
+"""
+
+
+UPSERT_SQL = _upsert_sql("SELECT * FROM bronze_kpis")
+MERGED_SILVER_SQL = _upsert_sql(PENDING_ROWS_SQL)
+
+SILVER_GATE_SQL = " UNION ALL ".join(
+    _rule_sql(rule, (f"({MERGED_SILVER_SQL})",)).replace(f"'({MERGED_SILVER_SQL})' AS table_name", "'silver_kpis' AS table_name")
+    for rule in ("non_empty", "not_null", "unique_checksum", "unique_key", "known_period")
+)
+
 BATCH_FAULTS_SQL = """
 SELECT batch_id, count(*) AS rows,
        count(*) FILTER (WHERE period = 'UNKNOWN_KY') AS unknown_period_rows,
