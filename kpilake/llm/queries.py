@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpilake.llm import decontamination, mixing, quality, simhash, token_store
+from kpilake.llm import (
+    byte_dedup, decontamination, fingerprints, html_text, mixing, passage_dedup, quality, simhash, token_store,
+)
 from kpilake.llm.shared import stored, stored_path
 from kpilake.sources.tables import read_table
 
@@ -63,6 +65,30 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 100-byte strings that start earlier: what went and a checksum of the rest."""
+    found = byte_dedup.remove_repeated_bytes(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the 50-word passages of earlier documents: what went and a checksum of the rest."""
+    found = passage_dedup.remove_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def edit_resistance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited copy and of the next document."""
+    docs = read_table(spark, sf_dir, "documents")
+    return fingerprints.compare_with_edits(docs, fingerprints.rarity_of(fingerprints.level_counts(docs)))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash over three-word shingles and its group within three bits."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))

@@ -13,6 +13,7 @@ at which each shard begins. Spark writes both, so a lost executor only repeats i
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -85,12 +86,14 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path), {}
 
 
-def text_encoder(path: str, by_word: bool = False, remembered: int = 400_000) -> Callable[[list[str]], list[bytes]]:
+def text_encoder(path: str, by_word: bool = False, remembered: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as little-endian 32-bit integers, by the tokenizer file at ``path``.
 
     ``by_word`` is for tokenizers that drop white space: no token then spans a space, so each distinct word
-    is encoded once and remembered, up to ``remembered`` words. The result is the same, many times faster.
+    is encoded once and remembered, up to ``remembered`` words (some 200 MB); words met later, the rare ones, are
+    encoded anew in each call. The result is the same, many times faster.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
     tokenizer, known = _tokenizer(path)
 
     def encode(texts: list[str]) -> list[bytes]:
@@ -98,17 +101,13 @@ def text_encoder(path: str, by_word: bool = False, remembered: int = 400_000) ->
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def encode_words(texts: list[str]) -> list[bytes]:
-        out = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if new:
-                if len(known) > remembered:
-                    known.clear()
-                    new = list(dict.fromkeys(words))
-                known.update(zip(new, encode(new)))
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set().union(*split).difference(known))
+        here = dict(zip(new, encode(new)))
+        if len(known) + len(here) <= remembered:
+            known.update(here)
+            here = known
+        return [b"".join([here.get(w) or known.get(w, b"") for w in words]) for words in split]
 
     return encode_words if by_word else encode
 
@@ -138,9 +137,8 @@ def write_tokens(
 
         held = 0
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            for doc_id, text in zip(doc_ids, texts):
-                code = encode([text.as_py()])[0] + end
+            for doc_id, code in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+                code += end
                 ids.append(doc_id)
                 codes.append(code)
                 held += len(code) // 4
