@@ -68,7 +68,7 @@ def licence_statements(files: DataFrame, templates: list[tuple[str, str]] = TEMP
     needed = vectors.select("word", rest.alias("rest")).where(F.sqrt("rest") >= cosine - 1e-9).select("word").distinct()
     telling = [row.word for row in needed.collect()]  # some words per template
 
-    parts = F.array_distinct(F.concat(F.split("text", r"\R"), F.split("text", r"\R\s*\R")))
+    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", "\n[ \t\r]*\n")))
     blocks = files.select("key", F.explode(parts).alias("part")).select("key", _words(F.col("part")).alias("words"))
     blocks = blocks.where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
     blocks = stored(blocks.select("key", "words", F.xxhash64("words").alias("block")), "licence-blocks")

@@ -90,7 +90,7 @@ def _bucket_links(radius: int, largest: int):
 
     def compare(mask: np.ndarray, key: np.ndarray, prints: np.ndarray, ids: np.ndarray) -> list[tuple]:
         starts = np.flatnonzero(np.r_[True, (mask[1:] != mask[:-1]) | (key[1:] != key[:-1])])
-        sizes = np.diff(np.r_[starts, len(mask)])
+        sizes, prints = np.diff(np.r_[starts, len(mask)]), prints.view(np.uint64)  # bits are counted unsigned
         two = starts[sizes == 2]
         two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= radius]
         found = [(ids[two], ids[two + 1])]
