@@ -63,8 +63,9 @@ def licence_statements(files: DataFrame, templates: list[tuple[str, str]] = TEMP
     unknown = log(1.0 + len(templates))
     vectors = stored(_vectors(known, rarity, unknown).join(known.select("block", "licence"), "block"), "templates")
 
-    # Words are needed from the heaviest down to where the rest of the template is shorter than the cosine.
-    rest = F.expr("sum(weight * weight) over (partition by block order by weight, word)")
+    # Words are needed from the heaviest down to where the rest of the template is shorter than the cosine. Of equally
+    # heavy words the longest come first, because everyday words, which would let most texts through, are short.
+    rest = F.expr("sum(weight * weight) over (partition by block order by weight, length(word), word)")
     needed = vectors.select("word", rest.alias("rest")).where(F.sqrt("rest") >= cosine - 1e-9).select("word").distinct()
     telling = [row.word for row in needed.collect()]  # some words per template
 
