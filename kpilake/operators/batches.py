@@ -1,8 +1,8 @@
 """Which Bronze batches a Silver run still has to read.
 
 A batch is consumed once a publish to main lists it. The consumed ids come from the publish log, one
-entry per run, so the set grows with the number of runs rather than with the data; it is joined to
-Bronze with a size-checked broadcast and otherwise shuffled. When Bronze is stored partitioned by
+entry per run, so the set grows with the number of runs rather than with the data; Spark
+broadcasts it while it is small. When Bronze is stored partitioned by
 ``batch_id`` the semi-join also prunes whole partitions at scan time.
 """
 
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpilake.operators.joins import broadcast_if_small
-
 MAIN = "main"
 
 
@@ -29,12 +27,12 @@ def consumed_batches(publish_log: DataFrame, ref: str = MAIN) -> DataFrame:
 def pending_batches(bronze: DataFrame, publish_log: DataFrame) -> DataFrame:
     """Bronze batches no publish to main has consumed, with their row counts."""
     counts = bronze.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    return counts.join(broadcast_if_small(consumed_batches(publish_log)), "batch_id", "left_anti")
+    return counts.join(consumed_batches(publish_log), "batch_id", "left_anti")
 
 
 def pending_rows(bronze: DataFrame, publish_log: DataFrame) -> DataFrame:
     """Every Bronze row of a pending batch, columns unchanged."""
-    consumed = broadcast_if_small(consumed_batches(publish_log))
+    consumed = consumed_batches(publish_log)
     return bronze.join(consumed, "batch_id", "left_anti").select(*bronze.columns)
 
 

@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpilake.operators.joins import broadcast_if_small
 from kpilake.schema import DEFAULT_RUN_TS, MARTS, PUBLISH_LOG_SCHEMA
 
 MAIN = "main"
@@ -34,19 +33,11 @@ class CatalogError(ValueError):
     """A ref or tag that an operation needs does not exist, or may not be used."""
 
 
-def _head_rows(log: DataFrame) -> DataFrame:
-    """The rows of each ref's newest commit."""
-    newest = log.groupBy("ref").agg(F.max("seq").alias("head_seq"))
-    return log.join(
-        newest, (log["ref"] == newest["ref"]) & (log["seq"] == newest["head_seq"]), "left_semi"
-    )
-
-
 def ref_state(log: DataFrame, ref: str) -> DataFrame:
     """Items (table_name, period, run_id) of ``ref``'s newest commit."""
     on_ref = log.filter(F.col("ref") == ref)
     head = on_ref.agg(F.max("seq").alias("s"))
-    return on_ref.join(broadcast_if_small(head), on_ref["seq"] == head["s"], "left_semi").select(*ITEM)
+    return on_ref.join(head, on_ref["seq"] == head["s"], "left_semi").select(*ITEM).distinct()
 
 
 def ref_exists(log: DataFrame, ref: str) -> bool:
@@ -186,7 +177,7 @@ def staged_items(log: DataFrame, run_id: str) -> DataFrame:
 
 def publish_items(log: DataFrame, run_id: str) -> DataFrame:
     """Main's items with every (table_name, period) the run staged taken over by the run."""
-    staged = broadcast_if_small(staged_items(log, run_id))
+    staged = staged_items(log, run_id)
     main = ref_state(log, MAIN)
     same = (main["table_name"].eqNullSafe(staged["table_name"])) & (main["period"].eqNullSafe(staged["period"]))
     kept = main.join(staged, same, "left_anti")
@@ -243,7 +234,7 @@ def read_as_of(silver: DataFrame, log: DataFrame, tag: str) -> DataFrame:
         .select("period", "run_id")
         .distinct()
     )
-    return silver.join(broadcast_if_small(items), ["period", "run_id"], "left_semi")
+    return silver.join(items, ["period", "run_id"], "left_semi")
 
 
 def read_staged_run(silver: DataFrame, run_id: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpilake.functions import collapse_spaces, source_basename, strip
+from kpilake.functions.json_text import STRICT, is_one_json_value
 from kpilake.operators.records import is_kpi_code
 from kpilake.schema import EMPTY_DEFAULT_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
@@ -76,12 +77,17 @@ def extension(path: Column | str) -> Column:
     return F.when(ext != "", ext)
 
 
-def scan_documents(files: DataFrame) -> DataFrame:
-    """Staged files an ingest run reads: non-empty, name not starting with '_' or '.'."""
+def listed_files(files: DataFrame) -> DataFrame:
+    """Staged files an ingest run reads, all columns: non-empty, name not starting with '_' or '.'."""
     name = source_basename(F.col("path"))
-    return files.filter(
-        (F.col("length") > 0) & ~name.startswith("_") & ~name.startswith(".")
-    ).select("path", "modification_time", "length", name.alias("file_name"))
+    return files.filter((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
+
+
+def scan_documents(files: DataFrame) -> DataFrame:
+    """The listing of the files an ingest run reads, with their names."""
+    return listed_files(files).select(
+        "path", "modification_time", "length", source_basename(F.col("path")).alias("file_name")
+    )
 
 
 def route_by_extension(files: DataFrame) -> DataFrame:
@@ -366,13 +372,19 @@ def parse_records_json(replies: DataFrame) -> DataFrame:
     and action); other values are kept as text, numbers and booleans as their JSON text.
     """
     response = F.col("response")
-    body = strip(response)
-    arr = F.when(body.startswith("[") & body.endswith("]"), F.from_json(response, "array<string>"))
+    is_array = strip(response).startswith("[") & is_one_json_value(response)
+    arr = F.when(is_array, F.from_json(response, "array<string>", STRICT))
+    # A string element that itself looks like an object is told apart by its type.
+    typed = F.when(is_array & response.contains('"{'), F.try_parse_json(response).cast("array<variant>"))
     exploded = replies.select(
         F.col("batch_id").cast("long").alias("batch_id"),
         "source_path",
+        typed.alias("typed"),
         F.posexplode(arr).alias("row_pos", "element"),
-    ).filter(strip(F.col("element")).startswith("{"))
+    ).filter(
+        F.col("element").startswith("{")
+        & F.coalesce(F.schema_of_variant(F.get("typed", F.col("row_pos"))) != "STRING", F.lit(True))
+    )
     rec = F.from_json(F.col("element"), RECORD_SCHEMA)
     fields = []
     for f in RECORD_FIELDS:

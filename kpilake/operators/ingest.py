@@ -71,10 +71,13 @@ def ingest_run_summary(ledger: DataFrame) -> DataFrame:
     ).withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
-def next_batch_id(ledger: DataFrame) -> int:
-    """One more than the newest batch in the ledger (a single aggregate row), 1 for an empty ledger."""
-    newest = ledger.agg(F.max("batch_id")).first()[0]
-    return int(newest) + 1 if newest is not None else 1
+def next_batch_id(*tables: DataFrame) -> int:
+    """One more than the newest batch in the given tables (ledger, Bronze), 1 if they are empty.
+
+    Deduplication keeps the newest batch's row, so a new batch must be newer than every batch in Bronze too.
+    """
+    newest = [t.agg(F.max("batch_id")).first()[0] for t in tables]
+    return max((int(n) for n in newest if n is not None), default=0) + 1
 
 
 def _kept_rows(bronze: DataFrame) -> DataFrame:
@@ -95,8 +98,7 @@ def documents_to_bronze(
     Unsupported files get outcome UNSUPPORTED; a supported file is SUCCESS when it yields at least
     one Bronze row and FAILED otherwise (with the extractor's error, or a note that no KPI row came).
     """
-    listed = files.join(X.scan_documents(files).select("path"), "path", "left_semi")
-    pending = pending_files(listed, ledger).withColumn("extension", X.extension("path"))
+    pending = pending_files(X.listed_files(files), ledger).withColumn("extension", X.extension("path"))
     supported = pending.filter(F.col("extension").isin(*X.SUPPORTED_EXTENSIONS))
 
     work_dir(supported.sparkSession)

@@ -1,27 +1,11 @@
-"""Join helpers that broadcast a side only behind a checked size bound."""
+"""Lookups against dimension tables. Spark picks the join by the sizes it knows or measures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A dimension at or below this many rows is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    The check is a bounded action (``limit(max_rows + 1).count()``), so it costs at most one scan of
-    the first ``max_rows + 1`` rows. A larger side is left to the optimizer (sort-merge join, or an
-    adaptive broadcast once its real size is known).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
 
 
 def lookup_unit_name(df: DataFrame, units: DataFrame) -> DataFrame:
     """Add ``unit_name`` by exact ``unit_code`` match; unknown units keep their row with NULL."""
     names = units.select("unit_code", "unit_name").dropDuplicates(["unit_code"])
-    return df.join(broadcast_if_small(names), on="unit_code", how="left")
+    return df.join(names, on="unit_code", how="left")

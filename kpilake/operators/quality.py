@@ -148,7 +148,3 @@ def batch_gate_report(pending: DataFrame) -> DataFrame:
         F.sum("unknown").cast("long").alias("unknown_period_rows"),
         F.sum(F.col("n") - 1).cast("long").alias("repeated_checksum_rows"),
     ).withColumn("blocking", F.col("unknown_period_rows") > 0)
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], QUALITY_SCHEMA)

@@ -46,11 +46,6 @@ def filter_kpi_rows(records: DataFrame) -> DataFrame:
     return records.filter(is_kpi_code(F.col("kpi_code")))
 
 
-def unique_records(records: DataFrame) -> DataFrame:
-    """One row per (batch_id, source_path, row_pos); repeats of a record are identical copies."""
-    return records.dropDuplicates(RECORD)
-
-
 def normalize_records(records: DataFrame) -> DataFrame:
     """NFC every text field and give missing fields their defaults ('N/A', or '' for cause/action)."""
     records = nfc_columns(records, RECORD_FIELDS)
@@ -68,8 +63,8 @@ def normalize_records(records: DataFrame) -> DataFrame:
 def kept_records(raw: DataFrame) -> DataFrame:
     """Unique KPI records with their vote (the quarter label of their own period, or NULL)."""
     return (
-        unique_records(raw.select(*RAW_RECORD_COLUMNS))
-        .filter(is_kpi_code(F.col("kpi_code")))
+        filter_kpi_rows(raw.select(*RAW_RECORD_COLUMNS))
+        .distinct()  # repeats of a record are identical copies
         .withColumn("vote", extract_period(nfc(F.col("period"))))
     )
 

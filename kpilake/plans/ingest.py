@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kpilake.operators import extract as X
 from kpilake.operators import ingest as I
 from kpilake.plans.records import BRONZE_ROWS_SQL
-from kpilake.sources.tables import read_table
+from kpilake.sources.tables import read_bronze, read_table
 
 # Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
 SCANNED_FILES_SQL = """
@@ -175,10 +175,11 @@ def stored_replies_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 def new_batch(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows of one new batch built from the files the ledger has not ingested yet."""
     files, ledger = _files(spark, root), _ledger(spark, root)
-    batch_id = I.next_batch_id(ledger)
+    batch_id = I.next_batch_id(ledger, read_bronze(spark, root))
     return I.documents_to_bronze(files, ledger, batch_id).bronze
 
 
 def new_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger rows of that batch: every pending file's outcome, kept rows, attempts and error."""
     files, ledger = _files(spark, root), _ledger(spark, root)
-    return I.documents_to_bronze(files, ledger, I.next_batch_id(ledger)).outcomes
+    return I.documents_to_bronze(files, ledger, I.next_batch_id(ledger, read_bronze(spark, root))).outcomes

@@ -21,6 +21,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpilake.functions import run_label
 from kpilake.operators import batches as B
@@ -29,9 +30,9 @@ from kpilake.operators import ingest as I
 from kpilake.operators import marts as M
 from kpilake.operators import quality as Q
 from kpilake.operators import silver as S
-from kpilake.schema import BRONZE_SCHEMA, DEFAULT_RUN_TS, MARTS, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS
+from kpilake.schema import BRONZE_SCHEMA, DEFAULT_RUN_TS, MARTS, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from kpilake.session import work_dir
-from kpilake.sources.tables import conform, read_bronze, read_silver_table, read_table
+from kpilake.sources.tables import read_bronze, read_silver_table, read_table, read_written
 
 REPORT_SCHEMA = "step string, status string, run_id string, rows bigint, detail string"
 
@@ -41,19 +42,19 @@ def _write_log(entry: DataFrame, out: str, seq: int) -> None:
     entry.coalesce(1).write.mode("errorifexists").parquet(f"{out}/publish_log/seq={seq}")
 
 
-def _log_union(log: DataFrame, *entries: DataFrame) -> DataFrame:
-    for e in entries:
-        log = log.unionByName(e)
-    return log
-
-
 def _ledger(spark: SparkSession, root: str, out: str) -> DataFrame:
     ledger = read_table(spark, root, "ingest_ledger")
-    try:
-        written = spark.read.parquet(f"{out}/ingest_ledger")
-    except Exception:  # no outcome written yet
-        return ledger
-    return ledger.unionByName(written.select(*ledger.columns))
+    return ledger.unionByName(read_written(spark, f"{out}/ingest_ledger", ledger.schema))
+
+
+def _log(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return read_table(spark, root, "publish_log").unionByName(
+        read_written(spark, f"{out}/publish_log", PUBLISH_LOG_SCHEMA)
+    )
+
+
+def _bronze(spark: SparkSession, root: str, out: str) -> DataFrame:
+    return read_bronze(spark, root).unionByName(read_written(spark, f"{out}/bronze/bronze_kpis", BRONZE_SCHEMA))
 
 
 def ingest_step(
@@ -62,7 +63,7 @@ def ingest_step(
     """(status, rows, detail, batch_id) of the Bronze run; FAILED when documents were pending but none gave a row."""
     files = files if files is not None else read_table(spark, root, "report_files")
     ledger = _ledger(spark, root, out)
-    batch_id = batch_id if batch_id is not None else I.next_batch_id(ledger)
+    batch_id = batch_id if batch_id is not None else I.next_batch_id(ledger, _bronze(spark, root, out))
     batch = I.documents_to_bronze(files, ledger, batch_id)
     outcomes = batch.outcomes.checkpoint()
     counts = {r.outcome: r.n for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -82,13 +83,13 @@ def silver_step(
     spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str
 ) -> tuple[str, int, str, DataFrame | None]:
     """(status, rows, detail, merged Silver) of the Silver run over old and new Bronze batches."""
-    log = _log_union(read_table(spark, root, "publish_log"), *_new_log(spark, out))
-    bronze = read_bronze(spark, root).unionByName(_new_bronze(spark, out))
+    log = _log(spark, root, out)
+    bronze = _bronze(spark, root, out)
     pending_ids = [r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect()]
     silver = current_silver(spark, root, out)
     if not pending_ids:
         return "SKIPPED", 0, "no pending Bronze batch", silver
-    pending = bronze.filter(F.col("batch_id").isin(pending_ids))
+    pending = B.pending_rows(bronze, log)
     merged, winners, losers = S.merge_pending(silver, pending, run_ts, run_id)
     merged = merged.checkpoint()
     losers = losers.checkpoint()
@@ -127,7 +128,7 @@ def gold_step(
         return "FAILED", 0, str(e)
     for name in MARTS:
         marts[name].write.mode("errorifexists").parquet(f"{out}/gold/{name}/run={run_id}")
-    log = _log_union(read_table(spark, root, "publish_log"), *_new_log(spark, out))
+    log = _log(spark, root, out)
     seq = C.next_seq(log)
     items = spark.createDataFrame([(m, None, run_id) for m in MARTS], "table_name string, period string, run_id string")
     main_items = C.ref_state(log, C.MAIN).join(items.select("table_name"), "table_name", "left_anti")
@@ -142,37 +143,17 @@ def gold_step(
 
 
 def current_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Silver as the refreshes left it: each period from the newest run that wrote it, else as given."""
-    base = read_silver_table(spark, root).select(*SILVER_COLUMNS)
-    try:
-        written = spark.read.parquet(f"{out}/silver/silver_kpis")
-    except Exception:  # no Silver run written yet
-        return base
-    published = (
-        spark.read.parquet(f"{out}/publish_log")
-        .filter((F.col("action") == "PUBLISH") & (F.col("table_name") == "silver_kpis"))
-        .select(F.col("run_id").alias("run"), "period", "seq")
-    )
-    runs = written.select("period", "run").distinct()
-    newest = published.join(runs, ["period", "run"], "left_semi").groupBy("period").agg(
-        F.max_by("run", "seq").alias("run")
-    )
-    live = written.join(newest, ["period", "run"], "left_semi").select(*SILVER_COLUMNS)
-    return base.join(newest.select("period"), "period", "left_anti").unionByName(live)
-
-
-def _new_bronze(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return conform(spark.read.parquet(f"{out}/bronze/bronze_kpis"), BRONZE_SCHEMA)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], BRONZE_SCHEMA)
+    """Silver as main has it: each period from the refresh that main's newest entry names, else as given.
 
-
-def _new_log(spark: SparkSession, out: str) -> list[DataFrame]:
-    try:
-        return [conform(spark.read.parquet(f"{out}/publish_log"), PUBLISH_LOG_SCHEMA)]
-    except Exception:  # no entry written yet
-        return []
+    A rollback is such an entry too, so the next refresh starts from the state it restored.
+    """
+    base = read_silver_table(spark, root).select(*SILVER_COLUMNS)
+    schema = T.StructType([*(SILVER_SCHEMA[c] for c in SILVER_COLUMNS), T.StructField("run", T.StringType())])
+    written = read_written(spark, f"{out}/silver/silver_kpis", schema)
+    items = C.ref_state(_log(spark, root, out), C.MAIN).filter(F.col("table_name") == "silver_kpis")
+    live = written.join(items.select("period", F.col("run_id").alias("run")), ["period", "run"], "left_semi")
+    replaced = live.select("period").distinct()
+    return base.join(replaced, "period", "left_anti").unionByName(live.select(*SILVER_COLUMNS))
 
 
 def refresh_all_layers(

@@ -6,6 +6,7 @@ pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,13 +35,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What jobs have written to ``path`` so far: no rows if it does not exist yet. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return spark.createDataFrame([], schema)
+
+
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """All Bronze batches with one merged schema; batches that lack a column read it as NULL."""
-    df = spark.read.option("mergeSchema", "true").parquet(table_path(root, "bronze_kpis"))
-    return conform(df, BRONZE_SCHEMA)
+    """All Bronze batches; those that lack a column read it as NULL."""
+    return spark.read.schema(BRONZE_SCHEMA).parquet(table_path(root, "bronze_kpis")).select(*BRONZE_SCHEMA.fieldNames())
 
 
 def read_silver_table(spark: SparkSession, root: str) -> DataFrame:
     """The Silver table as stored; files written before a column existed read it as NULL."""
-    df = spark.read.option("mergeSchema", "true").parquet(table_path(root, "silver_kpis"))
-    return conform(df, SILVER_SCHEMA)
+    return spark.read.schema(SILVER_SCHEMA).parquet(table_path(root, "silver_kpis")).select(*SILVER_SCHEMA.fieldNames())

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpilake.functions import extract_period, nfc, strip
+from kpilake.functions.json_text import is_one_json_value
 from kpilake.operators.records import bronze_rows, is_kpi_code, normalize_records
 from kpilake.schema import BRONZE_DATA_COLUMNS, RECORD_FIELDS, UNKNOWN_PERIOD
 from kpilake.session import work_dir
+from kpilake.sources.tables import read_written
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -55,13 +57,12 @@ ROCKSDB_PROVIDER = (
 def read_event_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages stored as Parquet under ``path`` (a folder, or a single file), read as a stream.
 
-    The path is given as a glob so that a single file and a folder of files are both accepted; new
-    files arriving anywhere below the folder are picked up by later micro-batches.
+    New files arriving anywhere below the folder are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path.rstrip("/") + "*")
+    return reader.parquet(path)
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -86,12 +87,11 @@ def read_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 def parse_messages(events: DataFrame) -> DataFrame:
     """Adds ``msg`` (the parsed object) and ``reason`` (NULL for a usable message)."""
     msg = F.from_json("value", MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    body = strip(F.col("value"))
     is_object = (
         F.col("msg").isNotNull()
         & F.col(f"msg.{CORRUPT}").isNull()
-        & body.startswith("{")
-        & body.endswith("}")
+        & strip(F.col("value")).startswith("{")
+        & is_one_json_value(F.col("value"))
     )
     return events.withColumn("msg", msg).withColumn(
         "reason",
@@ -190,11 +190,7 @@ def read_bronze_output(spark: SparkSession, bronze_path: str) -> DataFrame:
             T.StructField("batch_id", T.LongType()),
         ]
     )
-    try:
-        df = spark.read.schema(schema).parquet(bronze_path)
-    except Exception:  # nothing committed yet: no Bronze folder
-        df = spark.createDataFrame([], schema)
-    return df.select(*EVENT_BRONZE_COLUMNS)
+    return read_written(spark, bronze_path, schema).select(*EVENT_BRONZE_COLUMNS)
 
 
 def run_events_to_bronze(spark: SparkSession, events_path: str, out_dir: str | None = None) -> DataFrame:

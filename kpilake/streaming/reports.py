@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kpilake.plans import layers
 from kpilake.session import work_dir
+from kpilake.sources.tables import read_written
 
 REPORT_FILE_SCHEMA = T.StructType(
     [
@@ -33,7 +34,7 @@ def read_report_files(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(REPORT_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path.rstrip("/") + "*")
+    return reader.parquet(path)
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,7 @@ def refresh_each_batch(root: str, out: str):
     def run(files: DataFrame, batch_id: int) -> None:
         run_ts = datetime.now(timezone.utc).replace(microsecond=0)
         report = layers.refresh_all_layers(files.sparkSession, root, out, run_ts, files=files)
-        report.write.mode("append").parquet(f"{out}/refresh_reports/batch={batch_id}")
+        report.write.mode("overwrite").parquet(f"{out}/refresh_reports/batch={batch_id}")
 
     return run
 
@@ -70,7 +71,4 @@ def run_report_stream(spark: SparkSession, root: str, files_path: str, out_dir:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        return spark.read.parquet(f"{out}/refresh_reports")
-    except Exception:  # nothing arrived
-        return spark.createDataFrame([], layers.REPORT_SCHEMA)
+    return read_written(spark, f"{out}/refresh_reports", T.StructType.fromDDL(f"{layers.REPORT_SCHEMA}, batch int"))
