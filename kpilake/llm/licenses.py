@@ -4,9 +4,9 @@ Every line and paragraph of a file is compared with templates of licence stateme
 words that few templates use weigh most. A file without a statement of its own takes the licence of the nearest
 directory above it that has a licence file.
 
-Only DataFrame expressions run here. A vector can only reach the wanted cosine with a template if it has one of the
-template's heaviest words, namely of those without which the rest is too light. Blocks with none of them are passed
-over early; that loses no match.
+Only DataFrame expressions run here. A block's words that no template uses can only make its vector longer, by at least
+their number. The cosine with that least length is therefore an upper bound, found from the row alone; blocks whose
+bound is too low for every template never reach a shuffle, and no match is lost.
 """
 
 from __future__ import annotations
@@ -53,6 +53,30 @@ def _vectors(blocks: DataFrame, rarity: DataFrame, unknown: float) -> DataFrame:
     return terms.join(size, "block").select("block", "word", (F.col("raw") / F.col("size")).alias("weight"))
 
 
+def _can_match(words: Column, weights: list[dict[str, float]], rarity: dict[str, float], unknown: float, cosine: float) -> Column:
+    """False where no template can reach the cosine, however the words that templates don't use are spread."""
+
+    def lookup(values: dict[str, float]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+
+    def term(word: Column, known: Column) -> Column:
+        count = F.size(F.filter(known, lambda other: other == word))
+        return F.struct(word.alias("word"), (count * F.element_at(lookup(rarity), word)).alias("raw"))
+
+    def reached(terms: Column, known: Column) -> Column:
+        others = (F.size(words) - F.size(known)) * F.lit(unknown * unknown)
+        least = F.sqrt(F.aggregate(terms, others, lambda total, t: total + t.raw * t.raw))
+        return F.exists(F.array(*map(lookup, weights)), lambda theirs: F.aggregate(
+            terms, F.lit(0.0), lambda total, t: total + t.raw * F.coalesce(F.element_at(theirs, t.word), F.lit(0.0))
+        ) >= least * (cosine - 1e-6))
+
+    # Arrays of one element name a value that the inner expressions use several times.
+    known = F.array(F.filter(words, lambda word: word.isin(*rarity)))
+    return F.exists(known, lambda k: (F.size(k) > 0) & F.exists(
+        F.array(F.transform(F.array_distinct(k), lambda word: term(word, k))), lambda terms: reached(terms, k)
+    ))
+
+
 def licence_statements(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, cosine: float = 0.75) -> DataFrame:
     """(key, licence, score): the best statement in each text that has one; ``files`` has key and text."""
     spark = files.sparkSession
@@ -62,16 +86,12 @@ def licence_statements(files: DataFrame, templates: list[tuple[str, str]] = TEMP
     rarity = stored(used.select("word", F.log(F.lit(1.0 + len(templates)) / F.col("count")).alias("idf")), "rarity")
     unknown = log(1.0 + len(templates))
     vectors = stored(_vectors(known, rarity, unknown).join(known.select("block", "licence"), "block"), "templates")
-
-    # Words are needed from the heaviest down to where the rest of the template is shorter than the cosine. Of equally
-    # heavy words the longest come first, because everyday words, which would let most texts through, are short.
-    rest = F.expr("sum(weight * weight) over (partition by block order by weight, length(word), word)")
-    needed = vectors.select("word", rest.alias("rest")).where(F.sqrt("rest") >= cosine - 1e-9).select("word").distinct()
-    telling = [row.word for row in needed.collect()]  # some words per template
+    weights = vectors.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("weights"))
+    weights = [row.weights for row in weights.collect()]  # the templates' own words, however many files there are
 
     parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", "\n[ \t\r]*\n")))
-    blocks = files.select("key", F.explode(parts).alias("part")).select("key", _words(F.col("part")).alias("words"))
-    blocks = blocks.where(F.arrays_overlap("words", F.array(*map(F.lit, telling))))
+    blocks = files.select("key", F.explode(parts).alias("part")).select("key", F.explode(F.array(_words(F.col("part")))).alias("words"))
+    blocks = blocks.where(_can_match(F.col("words"), weights, {row.word: row.idf for row in rarity.collect()}, unknown, cosine))
     blocks = stored(blocks.select("key", "words", F.xxhash64("words").alias("block")), "licence-blocks")
     own = _vectors(blocks.select("block", "words").distinct(), rarity, unknown)
     theirs = vectors.select("word", "licence", F.col("block").alias("template"), F.col("weight").alias("theirs"))
