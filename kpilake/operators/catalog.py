@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpilake.schema import DEFAULT_RUN_TS, MARTS, PUBLISH_LOG_SCHEMA
+from kpilake.schema import DEFAULT_RUN_TS, PUBLISH_LOG_SCHEMA
 
 MAIN = "main"
 BRANCH = "BRANCH"
@@ -25,8 +25,15 @@ ITEM = ["table_name", "period", "run_id"]
 COMMIT_FIELDS = ["commit_hash", "author", "message", "commit_time", "properties"]
 HISTORY_DEFAULT, HISTORY_MAX = 50, 200
 
-# Tables lineage may name: the Bronze and Silver layers and the four marts.
-TABLE_REGISTRY = ("bronze_kpis", "silver_kpis", *MARTS)
+# The tables of the lake with their layer and the label that people see. Lineage may name these only.
+TABLE_REGISTRY = {
+    "bronze_kpis": ("bronze", "Bronze"),
+    "silver_kpis": ("silver", "Silver"),
+    "unit_summary": ("gold", "Tổng hợp KPI theo đơn vị"),
+    "kpi_detail": ("gold", "Chi tiết đầy đủ KPI"),
+    "period_comparison": ("gold", "So sánh tăng/giảm giữa các kỳ"),
+    "kpi_dictionary": ("gold", "Chú thích / Data Dictionary mã chỉ tiêu"),
+}
 
 
 class CatalogError(ValueError):
@@ -40,6 +47,12 @@ def ref_state(log: DataFrame, ref: str) -> DataFrame:
     return on_ref.join(head, on_ref["seq"] == head["s"], "left_semi").select(*ITEM).distinct()
 
 
+def ref_heads(log: DataFrame) -> DataFrame:
+    """The rows of every ref's newest commit."""
+    heads = log.groupBy("ref").agg(F.max("seq").alias("seq"))
+    return log.join(heads, ["ref", "seq"], "left_semi")
+
+
 def ref_exists(log: DataFrame, ref: str) -> bool:
     return log.filter(F.col("ref") == ref).limit(1).count() > 0
 
@@ -124,6 +137,18 @@ def commit_rows(
     return items.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in PUBLISH_LOG_SCHEMA.fields])
 
 
+def append_commit(commit: DataFrame, folder: str) -> int | None:
+    """Append a commit's rows to the log in ``folder``, as a whole, and return its seq; None if it has no rows.
+
+    Each commit is a folder of its own and is never changed. One that exists already means that another writer
+    took the seq, which raises an error.
+    """
+    seq = commit.agg(F.max("seq").alias("seq")).first()["seq"]
+    if seq is not None:
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/seq={seq}")
+    return seq
+
+
 def tag_items(log: DataFrame, tag: str) -> DataFrame:
     """Items of a tag's newest commit; an unknown tag is an error."""
     _require_tag(log, tag)
@@ -259,5 +284,49 @@ def lineage_edges(log: DataFrame) -> DataFrame:
     return edges.select("from_table", "to_table", sql_text.alias("sql_text"), description.alias("description"))
 
 
+def table_registry(log: DataFrame) -> DataFrame:
+    """The lake's tables with layer and label, and whether main has published them."""
+    rows = [(name, *rest) for name, rest in TABLE_REGISTRY.items()]
+    tables = log.sparkSession.createDataFrame(rows, "table_name string, layer string, label string")
+    live = ref_state(log, MAIN).where(F.col("table_name") != "bronze_kpis").select("table_name").distinct()
+    live = live.withColumn("live", F.lit(True))
+    return tables.join(live, "table_name", "left").select(*tables.columns, F.col("live").isNotNull().alias("published"))
+
+
+def release_changes(log: DataFrame) -> DataFrame:
+    """What each release added, replaced or removed against the release before it."""
+    tagged = ref_heads(log.where(F.col("ref_type") == TAG))
+    releases = tagged.select("ref", "seq").distinct()
+    in_order = Window.orderBy("seq", "ref")  # one row per release
+    releases = releases.select(
+        F.col("ref").alias("tag"), F.lag("ref").over(in_order).alias("prev_tag"), F.lead("ref").over(in_order).alias("next_tag")
+    )
+    items = tagged.groupBy(F.col("ref").alias("tag"), "table_name", "period").agg(F.max("run_id").alias("run"))
+    items = items.join(releases, "tag")
+    absent = F.lit(None).cast("struct<run: string>")
+    now = items.select("tag", "prev_tag", "table_name", "period", F.struct("run").alias("now"), absent.alias("before"))
+    before = items.where("next_tag is not null").select(
+        F.col("next_tag").alias("tag"), F.col("tag").alias("prev_tag"), "table_name", "period",
+        absent.alias("now"), F.struct("run").alias("before"),
+    )
+    both = now.unionByName(before).groupBy("tag", "prev_tag", "table_name", "period").agg(
+        F.max("now").alias("now"), F.max("before").alias("before")
+    )
+    change = F.when(F.col("before").isNull(), "ADDED").when(F.col("now").isNull(), "REMOVED").otherwise("CHANGED")
+    return both.where(~F.col("now").eqNullSafe(F.col("before"))).select(
+        "tag", "prev_tag", "table_name", "period", change.alias("change"),
+        F.col("before.run").alias("prev_run_id"), F.col("now.run").alias("run_id"),
+    )
+
+
+def unreferenced_runs(log: DataFrame, silver: DataFrame) -> DataFrame:
+    """Runs that neither a live ref's newest commit nor the Silver table names: their data can be deleted."""
+    needed = ref_heads(log).join(list_refs(log).select("ref"), "ref", "left_semi").select("run_id")
+    runs = log.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        F.max("seq").alias("last_seq"), F.max("commit_time").alias("last_commit_time")
+    )
+    return runs.join(needed, "run_id", "left_anti").join(silver.select("run_id"), "run_id", "left_anti")
+
+
 def empty_log(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PUBLISH_LOG_SCHEMA)

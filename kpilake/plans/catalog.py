@@ -6,24 +6,36 @@ newest staged run, the newest live run branch.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilake.operators import catalog as C
 from kpilake.operators.marts import unit_summary
-from kpilake.schema import DEFAULT_RUN_TS, SILVER_COLUMNS
-from kpilake.sources.tables import read_silver_table, read_table
+from kpilake.schema import DEFAULT_RUN_TS, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS
+from kpilake.session import work_dir
+from kpilake.sources.tables import read_silver_table, read_table, read_written
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "publish_log")
 
 
+def read_log(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The log of ``root`` with the commits that jobs appended below ``out``."""
+    return _log(spark, root).unionByName(read_written(spark, f"{out}/publish_log", PUBLISH_LOG_SCHEMA))
+
+
+def _newest_tag(log: DataFrame) -> str | None:
+    return log.filter(F.col("ref_type") == C.TAG).agg(F.max_by("ref", F.struct("seq", "ref")).alias("t")).first()["t"]
+
+
 def newest_tag(log: DataFrame) -> str:
-    row = log.filter(F.col("ref_type") == C.TAG).agg(F.max_by("ref", "seq").alias("t")).first()
-    if row["t"] is None:
+    tag = _newest_tag(log)
+    if tag is None:
         raise C.CatalogError("the publish log holds no tag")
-    return row["t"]
+    return tag
 
 
 def newest_staged_run(log: DataFrame) -> str:
@@ -37,13 +49,17 @@ def newest_staged_run(log: DataFrame) -> str:
     return row["r"]
 
 
-def newest_live_branch(log: DataFrame) -> str:
+def _newest_live_branch(log: DataFrame) -> str | None:
     live = C.list_refs(log).filter((F.col("ref_type") == C.BRANCH) & (F.col("ref") != C.MAIN))
     newest = log.groupBy("ref").agg(F.max("seq").alias("s")).join(live, "ref", "left_semi")
-    row = newest.agg(F.max_by("ref", "s").alias("r")).first()
-    if row["r"] is None:
+    return newest.agg(F.max_by("ref", F.struct("s", "ref")).alias("r")).first()["r"]
+
+
+def newest_live_branch(log: DataFrame) -> str:
+    branch = _newest_live_branch(log)
+    if branch is None:
         raise C.CatalogError("no live branch besides main")
-    return row["r"]
+    return branch
 
 
 def history(spark: SparkSession, root: str, ref: str = C.MAIN, n: int = C.HISTORY_DEFAULT) -> DataFrame:
@@ -90,3 +106,37 @@ def staged_run(spark: SparkSession, root: str, run_id: str | None = None) -> Dat
 
 def lineage(spark: SparkSession, root: str) -> DataFrame:
     return C.lineage_edges(_log(spark, root))
+
+
+def registry(spark: SparkSession, root: str) -> DataFrame:
+    return C.table_registry(_log(spark, root))
+
+
+def changes_by_release(spark: SparkSession, root: str) -> DataFrame:
+    return C.release_changes(_log(spark, root))
+
+
+def runs_to_delete(spark: SparkSession, root: str) -> DataFrame:
+    return C.unreferenced_runs(_log(spark, root), read_silver_table(spark, root))
+
+
+def release_and_roll_back(spark: SparkSession, root: str, tag: str = "release_check", out: str | None = None) -> DataFrame:
+    """Cut a release, roll main back to the release before, retire the newest run branch; the log rows written.
+
+    The commits are appended below ``out`` and read back. A step that finds no earlier release or no live
+    branch is left out.
+    """
+    out = out or f"{work_dir(spark)}/releases-{uuid4().hex}"
+
+    log = read_log(spark, root, out)
+    previous, branch = _newest_tag(log), _newest_live_branch(log)
+    steps = [(1, C.tag_release, tag), (2, C.rollback_release, previous), (3, C.retire_run, branch)]
+    numbers = []
+    for number, commit, name in steps:
+        if name is not None:
+            seq = C.append_commit(commit(read_log(spark, root, out), name), f"{out}/publish_log")
+            if seq is not None:
+                numbers.append((number, seq))
+    commits = spark.createDataFrame(numbers, "commit_no int, seq long")
+    rows = read_written(spark, f"{out}/publish_log", PUBLISH_LOG_SCHEMA).join(F.broadcast(commits), "seq")
+    return rows.select("commit_no", "seq", "commit_hash", "action", "ref", "ref_type", *C.ITEM)

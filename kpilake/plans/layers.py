@@ -9,15 +9,18 @@ ever rewritten:
 - ``silver/silver_kpis/run=<run_id>/period=<p>/``: the merged rows of the periods the run touched;
 - ``silver/discarded/run=<run_id>/``: the Bronze rows that lost the dedup, when there are any;
 - ``gold/<mart>/run=<run_id>/``: the four marts of the Gold run;
-- ``publish_log/seq=<n>/``: one folder per log entry (stage, publish), appended, never changed.
+- ``publish_log/seq=<n>/``: one folder per log entry (stage, publish), appended, never changed;
+- ``lineage/seq=<n>/``: the table-level lineage edges after each publish.
 
-Each step materialises what later steps read twice (merged Silver, the marts) with ``checkpoint()``
-in the session's checkpoint folder, so the gate and the write do not recompute the merge.
+Silver and the marts are written once, under the run's id; the gates read what was written, and a run becomes
+visible only through the log entry that publishes it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,29 +33,21 @@ from kpilake.operators import ingest as I
 from kpilake.operators import marts as M
 from kpilake.operators import quality as Q
 from kpilake.operators import silver as S
-from kpilake.schema import BRONZE_SCHEMA, DEFAULT_RUN_TS, MARTS, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from kpilake.plans.catalog import read_log
+from kpilake.schema import (
+    BRONZE_SCHEMA, DEFAULT_RUN_ID, DEFAULT_RUN_TS, MARTS, ORDERING, SILVER_COLUMNS, SILVER_SCHEMA,
+)
 from kpilake.session import work_dir
 from kpilake.sources.tables import read_bronze, read_silver_table, read_table, read_written
 
 REPORT_SCHEMA = "step string, status string, run_id string, rows bigint, detail string"
 
 
-def _write_log(entry: DataFrame, out: str, seq: int) -> None:
-    """Append one log entry as its own folder; an existing entry with that seq means another writer won."""
-    entry.coalesce(1).write.mode("errorifexists").parquet(f"{out}/publish_log/seq={seq}")
-
-
 def _ledger(spark: SparkSession, root: str, out: str) -> DataFrame:
     ledger = read_table(spark, root, "ingest_ledger")
     return ledger.unionByName(read_written(spark, f"{out}/ingest_ledger", ledger.schema))
 
 
-def _log(spark: SparkSession, root: str, out: str) -> DataFrame:
-    return read_table(spark, root, "publish_log").unionByName(
-        read_written(spark, f"{out}/publish_log", PUBLISH_LOG_SCHEMA)
-    )
-
-
 def _bronze(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_bronze(spark, root).unionByName(read_written(spark, f"{out}/bronze/bronze_kpis", BRONZE_SCHEMA))
 
@@ -79,69 +74,103 @@ def ingest_step(
     return "SUCCESS", rows, detail, batch_id
 
 
+def _publish(commit: DataFrame, root: str, out: str) -> None:
+    """Append a publish to main and store the lineage edges that the log now implies."""
+    spark = commit.sparkSession
+    seq = C.append_commit(commit, f"{out}/publish_log")
+    edges = C.lineage_edges(read_log(spark, root, out))
+    edges.coalesce(1).write.mode("errorifexists").parquet(f"{out}/lineage/seq={seq}")
+
+
+def write_discards(pending: DataFrame, out: str, run_ts: datetime, run_id: str) -> DataFrame:
+    """Write the pending rows that lose the dedup to the run's audit folder, if there are any, and read them back."""
+    losers = S.dedup_discarded(pending).select(
+        *SILVER_COLUMNS[:-2], F.lit(run_ts).cast("timestamp").alias("ingested_at"), F.lit(run_id).alias("run_id"), *ORDERING
+    )
+    folder = f"{out}/silver/discarded/run={run_id}"
+    if not losers.isEmpty():
+        losers.write.mode("errorifexists").parquet(folder)
+    return read_written(losers.sparkSession, folder, losers.schema)
+
+
 def silver_step(
-    spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str
-) -> tuple[str, int, str, DataFrame | None]:
-    """(status, rows, detail, merged Silver) of the Silver run over old and new Bronze batches."""
-    log = _log(spark, root, out)
+    spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str, exclude: Sequence[int] = ()
+) -> tuple[str, int, str, DataFrame]:
+    """(status, rows, detail, merged Silver) of a Silver run over the pending Bronze batches of ``root`` and ``out``.
+
+    The periods that the run touches are staged under its id, hidden from main, and the gate reads what was
+    written. A refusal raises DataQualityError: main stays as it was and the batches stay pending, so that a later
+    run can name the blocking ones in ``exclude``.
+    """
+    log = read_log(spark, root, out)
     bronze = _bronze(spark, root, out)
-    pending_ids = [r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect()]
+    if exclude:
+        bronze = bronze.where(~F.col("batch_id").isin(*exclude))
     silver = current_silver(spark, root, out)
+    pending_ids = sorted(r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect())
     if not pending_ids:
         return "SKIPPED", 0, "no pending Bronze batch", silver
     pending = B.pending_rows(bronze, log)
-    merged, winners, losers = S.merge_pending(silver, pending, run_ts, run_id)
-    merged = merged.checkpoint()
-    losers = losers.checkpoint()
-    if losers.limit(1).count() > 0:
-        losers.write.mode("errorifexists").parquet(f"{out}/silver/discarded/run={run_id}")
-    touched = winners.select("period").distinct()
-    staged = merged.join(touched, "period", "left_semi")
-    staged.write.mode("errorifexists").partitionBy("period").parquet(f"{out}/silver/silver_kpis/run={run_id}")
-
-    seq = C.next_seq(log)
-    items = touched.select(F.lit("silver_kpis").alias("table_name"), "period", F.lit(run_id).alias("run_id"))
-    stage = C.commit_rows(
-        items, seq=seq, base_seq=C.head_seq(log, C.MAIN), action="STAGE", ref=run_id, ref_type=C.BRANCH,
-        author="kpilake", message=f"stage {run_id}", commit_time=run_ts,
+    write_discards(pending, out, run_ts, run_id)
+
+    # Every key keeps one row, so the periods of the pending rows are those of the winners.
+    touched = pending.select("period").distinct()
+    staged, _, _ = S.merge_pending(silver.join(touched, "period", "left_semi"), pending, run_ts, run_id)
+    folder = f"{out}/silver/silver_kpis/run={run_id}"
+    staged.write.mode("errorifexists").partitionBy("period").parquet(folder)
+    staged = read_written(spark, folder, staged.schema)
+    periods = staged.select("period").distinct()
+    items = periods.select(F.lit("silver_kpis").alias("table_name"), "period", F.lit(run_id).alias("run_id"))
+    C.append_commit(
+        C.commit_rows(
+            items, seq=C.next_seq(log), base_seq=C.head_seq(log, C.MAIN), action="STAGE", ref=run_id, ref_type=C.BRANCH,
+            author="kpilake", message=f"stage {run_id}", commit_time=run_ts,
+        ),
+        f"{out}/publish_log",
     )
-    _write_log(stage, out, seq)
-    log = log.unionByName(stage)
-    try:
-        Q.enforce(Q.silver_rules(merged), "silver gate")
-    except Q.DataQualityError as e:
-        return "FAILED", 0, str(e), None
-    publish = C.publish_run(log, run_id, True, consumed=pending_ids, commit_time=run_ts)
-    _write_log(publish, out, seq + 1)
-    return "SUCCESS", merged.count(), f"batches={sorted(pending_ids)}", merged
+    merged = silver.join(periods, "period", "left_anti").select(*SILVER_COLUMNS).unionByName(staged)
+    Q.enforce(Q.silver_rules(merged), "silver gate")
+    log = read_log(spark, root, out)
+    _publish(C.publish_run(log, run_id, True, consumed=pending_ids, commit_time=run_ts), root, out)
+    return "SUCCESS", merged.count(), f"batches={pending_ids}", merged
 
 
 def gold_step(
     spark: SparkSession, root: str, out: str, silver: DataFrame, run_ts: datetime, run_id: str
 ) -> tuple[str, int, str]:
-    if silver.limit(1).count() == 0:
+    """(status, rows, detail) of a Gold run: the marts of ``silver`` written under the run's id, gated, then published.
+
+    A refusal raises DataQualityError and leaves main's marts as they were.
+    """
+    if silver.isEmpty():
         return "SKIPPED", 0, "Silver is empty"
-    marts = {n: df.checkpoint() for n, df in M.build_marts(silver, read_table(spark, root, "units"), run_ts).items()}
-    try:
-        Q.enforce(Q.gold_rules(marts["unit_summary"], marts["kpi_detail"]), "gold gate")
-    except Q.DataQualityError as e:
-        return "FAILED", 0, str(e)
-    for name in MARTS:
-        marts[name].write.mode("errorifexists").parquet(f"{out}/gold/{name}/run={run_id}")
-    log = _log(spark, root, out)
-    seq = C.next_seq(log)
+    marts = {}
+    for name, mart in M.build_marts(silver, read_table(spark, root, "units"), run_ts).items():
+        folder = f"{out}/gold/{name}/run={run_id}"
+        mart.write.mode("errorifexists").parquet(folder)
+        marts[name] = read_written(spark, folder, mart.schema)
+    Q.enforce(Q.gold_rules(marts["unit_summary"], marts["kpi_detail"]), "gold gate")
+    log = read_log(spark, root, out)
     items = spark.createDataFrame([(m, None, run_id) for m in MARTS], "table_name string, period string, run_id string")
     main_items = C.ref_state(log, C.MAIN).join(items.select("table_name"), "table_name", "left_anti")
-    publish = C.commit_rows(
-        main_items.unionByName(items), seq=seq, base_seq=C.head_seq(log, C.MAIN), action="PUBLISH", ref=C.MAIN,
+    commit = C.commit_rows(
+        main_items.unionByName(items), seq=C.next_seq(log), base_seq=C.head_seq(log, C.MAIN), action="PUBLISH", ref=C.MAIN,
         ref_type=C.BRANCH, author="kpilake", message=f"publish {run_id}", commit_time=run_ts,
         properties={"run_id": run_id},
     )
-    _write_log(publish, out, seq)
+    _publish(commit, root, out)
     counts = {n: df.count() for n, df in marts.items()}
     return "SUCCESS", sum(counts.values()), ", ".join(f"{n}={c}" for n, c in counts.items())
 
 
+def silver_discards(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, run_id: str = DEFAULT_RUN_ID, out: str | None = None
+) -> DataFrame:
+    """The audit rows that a Silver run writes: pending Bronze rows that lose to a newer submission."""
+    pending = B.pending_rows(read_bronze(spark, root), read_table(spark, root, "publish_log"))
+    return write_discards(pending, out or f"{work_dir(spark)}/discards-{uuid4().hex}", run_ts, run_id)
+
+
 def current_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Silver as main has it: each period from the refresh that main's newest entry names, else as given.
 
@@ -150,7 +179,7 @@ def current_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
     base = read_silver_table(spark, root).select(*SILVER_COLUMNS)
     schema = T.StructType([*(SILVER_SCHEMA[c] for c in SILVER_COLUMNS), T.StructField("run", T.StringType())])
     written = read_written(spark, f"{out}/silver/silver_kpis", schema)
-    items = C.ref_state(_log(spark, root, out), C.MAIN).filter(F.col("table_name") == "silver_kpis")
+    items = C.ref_state(read_log(spark, root, out), C.MAIN).filter(F.col("table_name") == "silver_kpis")
     live = written.join(items.select("period", F.col("run_id").alias("run")), ["period", "run"], "left_semi")
     replaced = live.select("period").distinct()
     return base.join(replaced, "period", "left_anti").unionByName(live.select(*SILVER_COLUMNS))
@@ -173,11 +202,13 @@ def refresh_all_layers(
     status, rows, detail, batch_id = ingest_step(spark, root, out, files)
     report.append(("documents_to_bronze", status, f"batch_{batch_id}", rows, detail))
     if status != "FAILED":
-        silver_id = run_label("run_silver", run_ts)
-        status, rows, detail, merged = silver_step(spark, root, out, run_ts, silver_id)
-        report.append(("bronze_to_silver", status, silver_id, rows, detail))
-        if status != "FAILED":
-            gold_id = run_label("run_gold", run_ts)
-            status, rows, detail = gold_step(spark, root, out, merged.select(*SILVER_COLUMNS), run_ts, gold_id)
-            report.append(("silver_to_gold", status, gold_id, rows, detail))
+        step, run_id = "bronze_to_silver", run_label("run_silver", run_ts)
+        try:
+            status, rows, detail, merged = silver_step(spark, root, out, run_ts, run_id)
+            report.append((step, status, run_id, rows, detail))
+            step, run_id = "silver_to_gold", run_label("run_gold", run_ts)
+            status, rows, detail = gold_step(spark, root, out, merged, run_ts, run_id)
+            report.append((step, status, run_id, rows, detail))
+        except Q.DataQualityError as refusal:
+            report.append((step, "FAILED", run_id, 0, str(refusal)))
     return spark.createDataFrame(report, REPORT_SCHEMA)

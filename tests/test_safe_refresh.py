@@ -12,6 +12,7 @@ from kpilake.operators import catalog as C
 from kpilake.operators import ingest as I
 from kpilake.operators.extract import parse_records_json
 from kpilake.plans import layers
+from kpilake.plans.catalog import read_log
 from kpilake.schema import SILVER_COLUMNS
 from kpilake.sources.tables import read_silver_table, read_table, read_written
 from kpilake.streaming import events
@@ -69,14 +70,15 @@ def test_silver_follows_a_rollback(spark, tmp_path):
     log = read_table(spark, ROOT, "publish_log")
     base = read_silver_table(spark, ROOT).select(*SILVER_COLUMNS)
     period = base.first()["period"]
-    layers._write_log(C.tag_release(log, "before-refresh"), out, C.next_seq(log))
+    C.append_commit(C.tag_release(log, "before-refresh"), f"{out}/publish_log")
     one = base.where(base["period"] == period).limit(1)
     one.write.partitionBy("period").parquet(f"{out}/silver/silver_kpis/run=new")
-    log = layers._log(spark, ROOT, out)
+    log = read_log(spark, ROOT, out)
     items = spark.createDataFrame([("silver_kpis", period, "new")], "table_name string, period string, run_id string")
     seq = C.next_seq(log)
-    layers._write_log(C.commit_rows(items, seq=seq, base_seq=None, action="PUBLISH", ref=C.MAIN, ref_type=C.BRANCH, author="a", message="m"), out, seq)
+    publish = C.commit_rows(items, seq=seq, base_seq=None, action="PUBLISH", ref=C.MAIN, ref_type=C.BRANCH, author="a", message="m")
+    C.append_commit(publish, f"{out}/publish_log")
     assert layers.current_silver(spark, ROOT, out).where(F.col("period") == period).count() == 1
-    log = layers._log(spark, ROOT, out)
-    layers._write_log(C.rollback_release(log, "before-refresh"), out, seq + 1)
+    log = read_log(spark, ROOT, out)
+    C.append_commit(C.rollback_release(log, "before-refresh"), f"{out}/publish_log")
     assert layers.current_silver(spark, ROOT, out).count() == base.count()
