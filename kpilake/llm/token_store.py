@@ -13,7 +13,7 @@ at which each shard begins. Spark writes both, so a lost executor only repeats i
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -79,37 +79,61 @@ def token_at(levels: list[dict[str, bytes]], i: int) -> int:
     return value
 
 
-@lru_cache(maxsize=4)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {}
+# Latin letters, then ASCII punctuation. Such a word's letters and punctuation are tokenised apart.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-į]+)([!-/:-@\[-`{-~]*)")
 
 
-def text_encoder(path: str, by_word: bool = False, remembered: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as little-endian 32-bit integers, by the tokenizer file at ``path``.
+class WordCodes(dict):
+    """Words and their ids as bytes; an unknown word is encoded on request, and kept while there is room.
 
-    ``by_word`` is for tokenizers that drop white space: no token then spans a space, so each distinct word
-    is encoded once and remembered, up to ``remembered`` words (some 200 MB); words met later, the rare ones, are
-    encoded anew in each call. The result is the same, many times faster.
+    Letter case and adjoining punctuation don't change a plain word's tokens, so all such forms are encoded once. Its
+    lower-case letters need no normalising or splitting and go to the model at once.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
-    tokenizer, known = _tokenizer(path)
 
-    def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def __init__(self, tokenizer, most: int) -> None:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
+        # The model's letters stand for bytes: most for their own code, the others for the remaining bytes in order.
+        letters = ByteLevel.alphabet()
+        others = iter(sorted(letters)[-sum(ord(c) > 255 for c in letters) :])
+        self.letters = {byte: chr(byte) if chr(byte) in letters else next(others) for byte in range(256)}
+
+    def __missing__(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word)
+        if not plain:
+            code = _encoded(self.tokenizer, word)
+        elif plain[2]:
+            code = self[plain[1]] + self[plain[2]]
+        elif not word.islower():
+            code = self[word.lower()]
+        else:
+            spelt = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            code = np.array([token.id for token in self.model.tokenize(spelt)], "<u4").tobytes()
+        if len(self) < self.most:
+            self[word] = code
+        return code
+
 
-    def encode_words(texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(known))
-        here = dict(zip(new, encode(new)))
-        if len(known) + len(here) <= remembered:
-            known.update(here)
-            here = known
-        return [b"".join([here.get(w) or known.get(w, b"") for w in words]) for words in split]
+def _encoded(tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=4)
+def text_encoder(path: str, by_word: bool = False, remembered: int = 1_000_000) -> Callable[[str], bytes]:
+    """A function from a text to its ids as little-endian 32-bit integers, by the tokenizer file at ``path``.
+
+    ``by_word`` is for tokenizers that drop white space and letter case and part letters from punctuation: each
+    distinct word is then encoded once and remembered, up to ``remembered`` words (some 200 MB); words met later, the
+    rare ones, are encoded anew each time. The result is the same, many times faster.
+    """
+    from tokenizers import Tokenizer
 
-    return encode_words if by_word else encode
+    tokenizer = Tokenizer.from_file(path)
+    if not by_word:
+        return lambda text: _encoded(tokenizer, text)
+    code_of = WordCodes(tokenizer, remembered).__getitem__
+    return lambda text: b"".join(map(code_of, text.replace("\n", " ").split(" ")))
 
 
 def write_tokens(
@@ -137,8 +161,8 @@ def write_tokens(
 
         held = 0
         for batch in batches:
-            for doc_id, code in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                code += end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                code = encode(text.as_py()) + end
                 ids.append(doc_id)
                 codes.append(code)
                 held += len(code) // 4

@@ -202,3 +202,10 @@ def test_licences_are_stated_or_inherited(spark):
         ("lib/y.py", "Apache-2.0", None), ("lib/z.py", "Proprietary", "LICENSE"), ("lib/z.py", "Proprietary", "LICENSE"),
         ("b.py", "Proprietary", "LICENSE"), ("", None, None), ("", "CC-BY-NC-4.0", None),
     ], key=str)
+
+
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    by_word, whole = token_store.text_encoder(TOKENIZER, by_word=True), token_store.text_encoder(TOKENIZER)
+    odd = ["", " \n ", "It's. DON'T, i'm!", "É. été, İ. ΟΔΟΣ.", "a\tb\x85c. 3,a.", "Wort### Größe, größe GRÖßE", "x<|endoftext|>, <|endoftext|>"]
+    letters = [f"Q{chr(c)}x. {chr(c)}" for c in range(33, 0x600)]
+    assert [by_word(t) for t in odd + letters] == [whole(t) for t in odd + letters]
