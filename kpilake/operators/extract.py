@@ -17,13 +17,13 @@
 from __future__ import annotations
 
 import io
+import re
 import time
 import zipfile
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -220,22 +220,18 @@ def extract_table_rows(documents: DataFrame) -> DataFrame:
 
 
 def table_rows_as_records(text: str | None, rows: list[list[str]] | None) -> list[dict[str, str]]:
-    """Raw cells of a document's table data rows as records: the reply an offline extractor gives.
-
-    Header and blank rows are dropped; cells are passed on as they are, since the Bronze step cleans
-    every reply the same way. Every record carries the period named in the document's title.
-    """
-    header = regex.compile(HEADER_CELL_PATTERN)
-    title = regex.search(TITLE_PERIOD_PATTERN, (text or "").upper())
-    period = f"Q{title.group(1)}/{title.group(2)}" if title else None
+    """The records of ``extract_table_rows`` for one parsed document, for extractors that answer per document."""
+    title = re.search(TITLE_PERIOD_PATTERN, (text or "").upper())
+    period = f"Q{title[1]}/{title[2]}" if title else "N/A"
+    letters = CODE_REPAIR_PATTERN.replace(r"\p{L}", r"[^\W\d_]")
     out = []
     for cells in rows or []:
-        first = (cells[0] if cells else "").strip().upper()
-        if header.match(first) or not "".join(cells).strip():
+        values = {f: " ".join(cells[i - 1].split()) if i <= len(cells) else "" for f, i in TABLE_CELLS.items()}
+        if re.match(HEADER_CELL_PATTERN, values["kpi_code"].upper()) or not "".join(cells).strip():
             continue
-        rec = {f: (cells[i - 1] if i <= len(cells) else None) for f, i in TABLE_CELLS.items()}
-        rec["period"] = period
-        out.append(rec)
+        record = {f: v or ("" if f in EMPTY_DEFAULT_FIELDS else "N/A") for f, v in values.items()}
+        record["kpi_code"] = re.sub(letters, r"\1-\2", "".join(values["kpi_code"].split()).upper())
+        out.append(record | {"period": period})
     return out
 
 

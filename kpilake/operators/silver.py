@@ -1,7 +1,7 @@
 """Bronze to Silver: newest-submission dedup by business key and a type-1 upsert.
 
-The winner of each (kpi_code, period) group is found with ``max_by`` in a hash aggregation rather
-than a ranking window, so partial aggregation collapses a hot key map-side before the shuffle. The
+The winner of each (kpi_code, period) group is found with ``max_by`` rather than a ranking window, so
+partial aggregation (a sort, as it holds text) collapses a hot key map-side before the shuffle. The
 losers are the anti-join of the input with the winners on the full record identity.
 """
 

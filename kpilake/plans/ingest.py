@@ -133,8 +133,7 @@ def replies(spark: SparkSession, root: str) -> DataFrame:
 def table_extractor():
     """An offline extractor callable with the model-extractor interface, for DOCX tables.
 
-    It answers with the raw cells of each table data row as a JSON array of records; the Bronze
-    cleaning later applies the same rules as to any model reply.
+    It answers with the same records as the offline extraction on Spark, as a JSON array.
     """
 
     def extract(document: dict) -> str:

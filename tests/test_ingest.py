@@ -254,3 +254,12 @@ def test_extract_with_retry_runs_a_client_per_partition(spark):
         "staging/q1/report.docx": (2, None, "VP-MT01"),
         "staging/q1/scan.PDF": (2, None, "VP-MT01"),
     }
+
+
+def test_both_offline_extractors_give_the_same_records(spark, data_dir):
+    def records(replies):
+        return {r.source_path: r.response and json.loads(r.response) for r in replies.collect()}
+
+    root = f"{data_dir}/sf0.001"
+    found = records(P.replies(spark, root))
+    assert any(found.values()) and found == records(P.replies_with_retry(spark, root))
