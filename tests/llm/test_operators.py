@@ -204,6 +204,21 @@ def test_licences_are_stated_or_inherited(spark):
     ], key=str)
 
 
+def test_licence_texts_and_file_headers(spark):
+    full = dict(licenses.full_texts())
+    gpl = ["Foo is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    texts = {  # the holders are made up
+        "Apache-2.0": full["Apache-2.0"].split("APPENDIX")[0], "GPL-2.0": full["GPL-2.0"], "LGPL-3.0": full["LGPL-3.0"],
+        "BSD-3-Clause": full["BSD-3-Clause"], "BSD-2-Clause": "Copyright 2020 Acme Inc. All rights reserved.\n" + full["BSD-2-Clause"],
+        "ISC": "".join(f"// {line}\n" for line in full["ISC"].splitlines()) + "int main() { return 0; }\n" * 300,
+        "Proprietary": "Copyright 2020 Acme Inc. All rights reserved.", "MIT": "// SPDX-License-Identifier: MIT\nint x;",
+        "GPL-3.0": "#!/bin/sh\n" + "".join(f"# {line}\n" for line in gpl) + "#\n# Foo lists files.\nls\n",
+    }
+    found = licenses.licence_statements(spark.createDataFrame(list(texts.items()), "key string, text string"))
+    assert {r.key: r.licence for r in found.collect()} == {name: name for name in texts}
+
+
 def test_encoding_word_by_word_equals_encoding_whole_texts():
     by_word, whole = token_store.text_encoder(TOKENIZER, by_word=True), token_store.text_encoder(TOKENIZER)
     odd = ["", " \n ", "It's. DON'T, i'm!", "É. été, İ. ΟΔΟΣ.", "a\tb\x85c. 3,a.", "Wort### Größe, größe GRÖßE", "x<|endoftext|>, <|endoftext|>"]
