@@ -3,7 +3,8 @@
 A seed is a mask over consecutive words: it hashes the words at its 1s and ignores those at its 0s, so a
 passage whose wording was changed at an ignored place still gives the same hash. Hashes of all windows of
 the benchmark meet those of all windows of the documents in a join; every hit then lines the item up
-with the document and counts the words that agree in place.
+with the document and tells the words that agree in place. Words put in or left out shift what follows, so the
+agreeing stretches of alignments near each other are added up. An item shorter than a seed is one hash of all its words.
 
 Only DataFrame expressions run here. The documents' windows are rows of one generated stage and meet the
 seeds there while the benchmark is small enough for Spark to broadcast; beyond that the hashes are shuffled.
@@ -17,19 +18,26 @@ from pyspark.sql import functions as F
 from kpilake.llm.shared import stored, whole_text
 
 SEEDS = ("111010011", "110101101", "101100111")
+PASSAGE = 25  # words of a long item that are enough to judge by
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters; all lie in the upper range, where few other texts have any.
+UNSPACED = r"([\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}])"
+UPPER = r"[\x{E00}-\x{10FFFF}]"
 
 
 def _words(text: Column) -> Column:
-    """Runs of letters and digits, lower-cased."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Runs of letters and digits, lower-cased; in scripts without spaces every letter is a word."""
+    spaced = F.when(text.rlike(UPPER), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def _seed_hashes(words: str, at: str, seeds: tuple[str, ...]) -> Column:
-    """One hash per seed for the window of ``words`` that starts at ``at``."""
-    picked = [[i for i, bit in enumerate(seed) if bit == "1"] for seed in seeds]
-    return F.array(*[
-        F.xxhash64(F.lit(n), *[F.get(F.col(words), F.col(at) + i) for i in places]) for n, places in enumerate(picked)
-    ])
+    """One hash per seed for the window of ``words`` that starts at ``at``; null if the words end within it."""
+
+    def hashed(seed: str) -> Column:
+        found = F.xxhash64(F.lit(int(seed, 2)), *[F.get(F.col(words), F.col(at) + i) for i, bit in enumerate(seed) if bit == "1"])
+        return found if len(seed) == min(map(len, seeds)) else F.when(F.col(at) + len(seed) <= F.size(words), found)
+
+    return F.array(*map(hashed, seeds))
 
 
 def _windows(table: DataFrame, words: str, span: int) -> DataFrame:
@@ -44,9 +52,10 @@ def find_leaks(
     """Benchmark items found in documents: one row per document and item, with its best alignment.
 
     Columns: doc_id, key (hash of id and text, which tells rows without an id apart), item_id, position (word of
-    the document at which the item begins; negative if its beginning is cut off), n_same (words that agree in
-    place), overlap (n_same by the item's words). Alignments below ``overlap`` are no leaks. Items and documents
-    shorter than a seed, null texts among them, match nothing. Repeated rows give one result.
+    the document at which the item begins; negative if its beginning is cut off), n_same (words of the item that
+    are there in place), overlap (n_same by the item's words). It is a leak if the share ``overlap`` of the item, or of
+    any ``PASSAGE`` words in a row of it, is there; words put in between may be as many as the item has. Items shorter
+    than a seed must be there word for word. Texts without words match nothing. Repeated rows give one result.
     """
     span = max(map(len, seeds))
     items = benchmark.select("item_id", _words(whole_text()).alias("item")).distinct()
@@ -54,18 +63,45 @@ def find_leaks(
     hashed = _windows(items, "item", span).select(
         F.col("item_key").alias("hit_key"), F.col("at").alias("item_at"), F.explode(_seed_hashes("item", "at", seeds)).alias("seed")
     )
+    lengths = items.where(F.size("item").between(1, span - 1)).select(F.size("item").alias("n")).distinct().collect()
+    whole = tuple("1" * row.n for row in lengths)
+    for seed in whole:
+        short = items.where(F.size("item") == len(seed)).select("item_key", "item", F.lit(0).alias("at"))
+        hashed = hashed.unionByName(short.select(
+            F.col("item_key").alias("hit_key"), F.col("at").alias("item_at"), F.explode(_seed_hashes("item", "at", (seed,))).alias("seed")
+        ))
     hashed = stored(hashed, "benchmark-seeds")
 
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), _words(whole_text()).alias("words"))
-    windows = _windows(texts, "words", span).select(
-        "doc_id", "key", "words", "at", F.explode(_seed_hashes("words", "at", seeds)).alias("seed")
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.explode(F.array(_words(whole_text()))).alias("words"))
+    windows = _windows(texts, "words", min(map(len, seeds + whole))).select(
+        "doc_id", "key", "words", "at", F.explode(_seed_hashes("words", "at", seeds + whole)).alias("seed")
     )
     hits = windows.join(hashed, "seed").join(items, F.col("hit_key") == F.col("item_key"))
     start, length = F.col("at") - F.col("item_at"), F.size("item")
     agree = F.filter(F.sequence(F.lit(0), length - 1), lambda i: F.get("words", start + i) == F.get("item", i))
-    lined_up = hits.select("doc_id", "key", "item_id", "item_key", start.alias("position"), F.size(agree).alias("n_same"), length.alias("n"))
-    best = lined_up.where(F.col("n_same") >= overlap * F.col("n")).groupBy("doc_id", "key", "item_id", "item_key").agg(
-        F.max(F.struct("n_same", (-F.col("position")).alias("before"), "n")).alias("best")
+    lined_up = hits.select("doc_id", "key", "item_id", "item_key", start.alias("position"), length.alias("n"), agree.alias("agree")).distinct()
+
+    def in_stretch(place: Column, k: Column) -> Column:
+        """One of four agreeing words within a seed's length; others may agree by chance."""
+        return F.greatest(*[
+            F.coalesce(F.get("agree", k + 3 - i) - F.get("agree", k - i) < span, F.lit(False)) for i in range(4)
+        ])
+
+    # Any two alignments at most an item's length apart share one of the blocks that they are filed in.
+    block = F.floor(F.col("position") / F.col("n"))
+    filed = lined_up.select("*", F.explode(F.array(block, block - 1)).alias("block"))
+    group = ["doc_id", "key", "item_id", "item_key"]
+    passages = filed.select("*", F.explode_outer(F.filter("agree", in_stretch)).alias("place")).groupBy(*group, "n", "block").agg(
+        F.array_sort(F.collect_set("place")).alias("places"),
+        F.max(F.struct(F.size("agree").alias("n_same"), (-F.col("position")).alias("before"))).alias("best"),
+    )
+    width = F.least("n", F.lit(PASSAGE))
+    densest = F.array_max(F.transform("places", lambda first, k: F.size(
+        F.filter(F.slice("places", k + 1, width), lambda place: place < first + width)
+    )))
+    leaks = passages.where((F.col("best.n_same") >= overlap * F.col("n")) | (densest >= overlap * width))
+    best = leaks.groupBy(*group).agg(
+        F.max(F.struct(F.greatest(F.size("places"), "best.n_same").alias("n_same"), "best.before", "n")).alias("best")
     )
     return best.select(
         "doc_id", "key", "item_id", (-F.col("best.before")).alias("position"), "best.n_same",

@@ -130,6 +130,19 @@ def test_leaks_with_changed_words(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_in_pieces_and_short_items(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(900)]
+    item, long = rng.choices(words, k=30), rng.choices(words, k=59)
+    signs = "".join(map(chr, rng.sample(range(0x4E00, 0x9000), 20)))
+    pieces = [*item[:10], "put", *item[10:20], "in", *item[20:]]
+    texts = [pieces, ["so", *long[20:45], "end"], ["Is", "it", "blue", "today"], ["it", "blue", "is"], [signs[:9] + "x" + signs[10:] + signs[:3]], long[:9], item[:10]]
+    docs = frame(spark, [(n, " ".join(rng.choices(words, k=40) + t + rng.choices(words, k=40)), "s") for n, t in enumerate(texts)])
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(long)), (2, "Is it blue?"), (3, signs), (4, "...")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.n_same for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 0): 30, (1, 1): 25, (2, 2): 3, (4, 3): 19}
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     seen, unseen = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
