@@ -1,8 +1,9 @@
 """Main text of web pages by scoring the element tree.
 
 Every paragraph earns points for its length and its commas. It passes them to its ancestors, less at each
-step, and an element's sum is discounted by the share of its text that is link text. The best element holds the
-article; siblings that score well themselves, or are long plain paragraphs, belong to it too.
+step, and an element's sum is discounted by the share of its text that is link text. The best element, or the article or
+main element around it, holds the article; siblings that score well themselves, or are long plain paragraphs, belong to
+it too. So do headings, short paragraphs and lists beside it, unless they are links or outside the page's article.
 
 Elements that never hold an article (scripts, navigation, forms and so on), and those whose class or id says that
 they hold notices, adverts or comments, are skipped with all they contain.
@@ -26,13 +27,14 @@ SPACE = re.compile(r"[\s​﻿]+")
 RAW = frozenset("script style textarea title noscript template iframe xmp svg math".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SKIPPED = frozenset(
-    "nav header footer aside form button select option label fieldset menu dialog object canvas audio video figcaption".split()
+    "nav header footer aside form button select option label fieldset menu dialog object canvas audio video".split()
 )
 BLOCKS = frozenset(
-    "address article blockquote body center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 head hr html li main "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head hr html li main "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 PARAGRAPHS = frozenset("p pre h1 h2 h3 h4 h5 h6".split())
+PROSE = PARAGRAPHS | {"li", "dt", "dd", "blockquote", "figcaption"}
 CLOSES_P = BLOCKS | SKIPPED - {"button", "select", "option", "label", "object", "canvas", "audio", "video"}
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 # Words of class names and ids of elements around an article.
@@ -122,6 +124,13 @@ def _blocks(html: str) -> list[tuple[Element, str, int]]:
     return found
 
 
+def _around(element: Element | None, names: tuple[str, ...]) -> Element | None:
+    """The nearest element of ``names`` at or above ``element``."""
+    while element is not None and element.name not in names:
+        element = element.parent
+    return element
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by a blank line; empty if there is none."""
     blocks = _blocks(html)
@@ -148,18 +157,24 @@ def main_text(html: str) -> str:
     best = max(holders.values(), key=worth, default=None)
     if best is None:
         return ""
-    enough, chosen = max(10.0, worth(best) * 0.2), {id(best)}
+    enough = max(10.0, worth(best) * 0.2)
+    marked = _around(best, ("article", "main"))
+    best = marked or best
+    chosen, with_short = {id(best)}, marked is None or _around(best.parent, ("main",)) is not None
 
     def belongs(element: Element) -> bool:
-        child = element
+        child, prose = element, False
         while child is not None:
             if id(child) in chosen:
                 return True
+            prose = prose or child.name in PROSE
             if child.parent is best.parent and child.parent is not None:
                 density = child.linked / child.length if child.length else 1
                 if worth(child) >= enough or child.name == "p" and child.length > 80 and density < 0.25:
                     chosen.add(id(child))
                     return True
+                if with_short and prose and density < 0.25:
+                    return True
             child = child.parent
         return False
 

@@ -201,6 +201,16 @@ def test_main_text(spark):
     }
 
 
+def test_short_text_beside_the_longest_part():
+    body = "<div class=body>" + "<p>A long paragraph, with commas, that goes on for quite a while, as articles do.</p>" * 9 + "</div>"
+    around = "<h1>Title</h1><p>Short lead.</p>{}<figure><figcaption>A caption</figcaption></figure><ul><li>One</ul><section><h2>End</h2><p>Bye.</p></section>"
+    links = "<ul><li><a href=x>Elsewhere</a><li><a href=y>More</a></ul>"
+    for page in ("<nav>Menu</nav><article>{}</article><p>Call us</p>", "<main>{}</main>", "<div>{}" + links + "</div>"):
+        found = html_text.main_text("<body>" + page.replace("{}", around.replace("{}", body)) + "</body>").split("\n\n")
+        assert found[:2] + found[11:] == ["Title", "Short lead.", "A caption", "One", "End", "Bye."]
+    assert html_text.main_text(f"<main><h1>Title</h1><article>{body}</article></main>").startswith("Title\n\nA long")
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [
         ("LICENSE", "All rights reserved."), ("lib/x/COPYING.txt", "MIT License\n\nReleased under the MIT license."),
