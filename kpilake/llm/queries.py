@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpilake.llm import (
-    byte_dedup, decontamination, fingerprints, html_text, mixing, passage_dedup, quality, simhash, token_store,
+    alignment, bpe, byte_dedup, decontamination, fingerprints, html_text, mixing, passage_dedup, quality, simhash, token_store,
 )
 from kpilake.llm.shared import stored, stored_path
 from kpilake.sources.tables import read_table
@@ -22,6 +22,10 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents mixed to square-root smoothed source weights."""
     docs = read_table(spark, sf_dir, "documents")
@@ -95,6 +99,24 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers part every document, and how common the pairs of tokens are that cover the same bytes."""
+    docs = read_table(spark, sf_dir, "documents")
+    aligned = alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digests = aligned.select("key", *alignment.MEASURES, F.sha2("groups", 256).alias("groups_sha256"))
+    return alignment.join_to_documents(docs, digests)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    coded = bpe.encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), word_tokenizer())
+    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without those that the quality classifier rejects."""
     scored = quality.with_scores(docs.select(F.struct("*").alias("doc"), "text"), _quality_model(docs, sf_dir))
