@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpilake.functions import collapse_spaces, source_basename, strip
-from kpilake.functions.json_text import STRICT, is_one_json_value
+from kpilake.functions.json_text import is_object, json_array_elements, object_text, only_array
 from kpilake.operators.records import is_kpi_code
 from kpilake.schema import EMPTY_DEFAULT_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
 SUPPORTED_EXTENSIONS = (".pdf", ".docx")
+FILE_VERSION = ["path", "modification_time", "length"]
 WORD_NS = "{http://schemas.openxmlformats.org/wordprocessingml/2006/main}"
 DOCUMENT_PART = "word/document.xml"
 
@@ -309,11 +310,8 @@ def extract_with_retry(
     returns ``extract(document) -> json``, where ``document`` has path, extension, content and, for
     DOCX, text. ``partitions`` caps how many documents are extracted at the same time.
     """
-    routed = files.select(
-        "path", "content", extension("path").alias("extension")
-    ).filter(F.col("extension").isin(*SUPPORTED_EXTENSIONS))
-    texts = docx_text(files).select("path", F.col("text").alias("docx_text"))
-    docs = routed.join(texts, "path", "left")
+    docs = files.select("path", "content", extension("path").alias("extension"))
+    docs = docs.filter(F.col("extension").isin(*SUPPORTED_EXTENSIONS))
     if partitions:
         docs = docs.repartition(partitions)
 
@@ -326,7 +324,7 @@ def extract_with_retry(
                     "path": rec["path"],
                     "extension": rec["extension"],
                     "content": rec["content"],
-                    "text": rec["docx_text"],
+                    "text": parse_docx(rec["content"])[0] if rec["extension"] == ".docx" else None,
                 }
                 reply, attempts, error = call_with_retry(lambda: extract(doc), max_attempts, waits)
                 out.append((rec["path"], reply, attempts, error))
@@ -358,6 +356,17 @@ def extract_records(
     return docx.unionByName(pdf).select("source_path", "response", F.lit(1).alias("attempts"), "error")
 
 
+def answers_from_table(files: DataFrame, answers: DataFrame) -> DataFrame:
+    """Replies for the ``files`` that ``answers`` (path, modification_time, length, response, attempts, error) knows.
+
+    For extractors that work apart from Spark and leave their replies in a table. An answer counts for exactly the
+    version of the file that it was given for; files without one have no row.
+    """
+    known = answers.select(*FILE_VERSION, "response", "attempts", "error").dropDuplicates(FILE_VERSION)
+    found = files.select(*FILE_VERSION).join(known, FILE_VERSION)
+    return found.select(F.col("path").alias("source_path"), "response", F.col("attempts").cast("int").alias("attempts"), "error")
+
+
 # ---- stored replies ------------------------------------------------------------------------------
 
 
@@ -367,20 +376,11 @@ def parse_records_json(replies: DataFrame) -> DataFrame:
     row_pos counts every array element from 0. A missing key or JSON null gives 'N/A' ('' for cause
     and action); other values are kept as text, numbers and booleans as their JSON text.
     """
-    response = F.col("response")
-    is_array = strip(response).startswith("[") & is_one_json_value(response)
-    arr = F.when(is_array, F.from_json(response, "array<string>", STRICT))
-    # A string element that itself looks like an object is told apart by its type.
-    typed = F.when(is_array & response.contains('"{'), F.try_parse_json(response).cast("array<variant>"))
-    exploded = replies.select(
-        F.col("batch_id").cast("long").alias("batch_id"),
-        "source_path",
-        typed.alias("typed"),
-        F.posexplode(arr).alias("row_pos", "element"),
-    ).filter(
-        F.col("element").startswith("{")
-        & F.coalesce(F.schema_of_variant(F.get("typed", F.col("row_pos"))) != "STRING", F.lit(True))
+    parsed = replies.select(
+        F.col("batch_id").cast("long").alias("batch_id"), "source_path", json_array_elements(F.col("response")).alias("parsed")
     )
+    elements = parsed.select("batch_id", "source_path", F.posexplode(only_array(F.col("parsed"))).alias("row_pos", "element"))
+    exploded = elements.filter(is_object(F.col("element"))).withColumn("element", object_text(F.col("element")))
     rec = F.from_json(F.col("element"), RECORD_SCHEMA)
     fields = []
     for f in RECORD_FIELDS:

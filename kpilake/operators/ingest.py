@@ -17,7 +17,7 @@ from kpilake.operators import extract as X
 from kpilake.operators.records import records_to_bronze
 from kpilake.session import work_dir
 
-VERSION = ["path", "modification_time", "length"]
+VERSION = X.FILE_VERSION
 DOCUMENT = ["batch_id", "source_path"]
 LEDGER_COLUMNS = [
     "source_path",
@@ -31,6 +31,10 @@ LEDGER_COLUMNS = [
 ]
 
 
+class IngestError(RuntimeError):
+    """A run whose documents all failed: nothing could be read from any of them."""
+
+
 class BronzeBatch(NamedTuple):
     """Bronze rows of a run and the per-document outcome list that goes to the ledger."""
 
@@ -89,10 +93,13 @@ def documents_to_bronze(
     ledger: DataFrame,
     batch_id: int,
     extractor_factory=None,
+    answers: DataFrame | None = None,
     **retry,
 ) -> BronzeBatch:
     """One Bronze batch from the staged files that are listed by the scan rules and still pending.
 
+    ``answers`` holds replies that an extractor has given already; only files without one are extracted now.
+
     Replies are computed once and checkpointed to the session's checkpoint folder, so a model
     extractor is never called twice for a document even though both outputs read the replies.
     Unsupported files get outcome UNSUPPORTED; a supported file is SUCCESS when it yields at least
@@ -102,11 +109,13 @@ def documents_to_bronze(
     supported = pending.filter(F.col("extension").isin(*X.SUPPORTED_EXTENSIONS))
 
     work_dir(supported.sparkSession)
-    replies = (
-        X.extract_records(supported.drop("extension"), extractor_factory, **retry)
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .checkpoint(eager=True)
-    )
+    if answers is not None:
+        known = X.answers_from_table(supported, answers)
+        supported = supported.join(answers.select(*VERSION), VERSION, "left_anti")
+    replies = X.extract_records(supported.drop("extension"), extractor_factory, **retry)
+    if answers is not None:
+        replies = replies.unionByName(known)
+    replies = replies.withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
     bronze = records_to_bronze(X.parse_records_json(replies))
 
     docs = pending.select(

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kpilake.operators import extract as X
 from kpilake.operators import ingest as I
 from kpilake.plans.records import BRONZE_ROWS_SQL
-from kpilake.sources.tables import read_bronze, read_table
+from kpilake.schema import INGEST_LEDGER_SCHEMA
+from kpilake.session import work_dir
+from kpilake.sources.tables import read_bronze, read_table, read_written
 
 # Reference SQL (DuckDB dialect) for the jobs whose result plain SQL states exactly.
 SCANNED_FILES_SQL = """
@@ -171,6 +175,17 @@ def stored_replies_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     return I.extraction_results_to_bronze(_results(spark, root)).bronze
 
 
+def staged_files(spark: SparkSession, root: str) -> DataFrame:
+    """All staged files: the report files and the PDFs whose replies a model extractor has left in a table."""
+    pdfs = read_table(spark, root, "pdf_reports").select(*X.FILE_VERSION, "content")
+    return _files(spark, root).select(*pdfs.columns).unionByName(pdfs)
+
+
+def model_answers(spark: SparkSession, root: str) -> DataFrame:
+    """The model extractor's reply to each version of a PDF."""
+    return read_table(spark, root, "pdf_reports").drop("content")
+
+
 def new_batch(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows of one new batch built from the files the ledger has not ingested yet."""
     files, ledger = _files(spark, root), _ledger(spark, root)
@@ -178,7 +193,27 @@ def new_batch(spark: SparkSession, root: str) -> DataFrame:
     return I.documents_to_bronze(files, ledger, batch_id).bronze
 
 
-def new_batch_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """The ledger rows of that batch: every pending file's outcome, kept rows, attempts and error."""
-    files, ledger = _files(spark, root), _ledger(spark, root)
-    return I.documents_to_bronze(files, ledger, I.next_batch_id(ledger, read_bronze(spark, root))).outcomes
+def ingest_pending(
+    spark: SparkSession, files: DataFrame, ledger: DataFrame, batch_id: int, out: str, answers: DataFrame | None = None
+) -> DataFrame:
+    """Write one Bronze batch from the pending ``files`` and its ledger rows below ``out``; the ledger rows, read back.
+
+    Raises IngestError, after both are written, if documents failed and none gave a record.
+    """
+    I.append_batch(
+        I.documents_to_bronze(files, ledger, batch_id, answers=answers), f"{out}/bronze/bronze_kpis", f"{out}/ingest_ledger"
+    )
+    written = read_written(spark, f"{out}/ingest_ledger", INGEST_LEDGER_SCHEMA).where(F.col("batch_id") == batch_id)
+    summary = I.ingest_run_summary(written).first()
+    if summary and summary.run_failed:
+        raise I.IngestError(f"batch {batch_id}: {summary.failed} documents failed and none gave a record")
+    return written
+
+
+def new_batch_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest every pending staged file, PDFs included, as one batch; its ledger rows: outcome, kept rows, attempts, error."""
+    out = out or f"{work_dir(spark)}/ingest-{uuid4().hex}"
+    ledger = _ledger(spark, root)
+    batch_id = I.next_batch_id(ledger, read_bronze(spark, root))
+    answers = model_answers(spark, root)
+    return ingest_pending(spark, staged_files(spark, root), ledger, batch_id, out, answers).select(*I.LEDGER_COLUMNS)
