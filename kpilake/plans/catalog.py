@@ -10,10 +10,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpilake.operators import catalog as C
 from kpilake.operators.marts import unit_summary
-from kpilake.schema import DEFAULT_RUN_TS, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS
+from kpilake.schema import DEFAULT_RUN_TS, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from kpilake.session import work_dir
 from kpilake.sources.tables import read_silver_table, read_table, read_written
 
@@ -27,6 +28,18 @@ def read_log(spark: SparkSession, root: str, out: str) -> DataFrame:
     return _log(spark, root).unionByName(read_written(spark, f"{out}/publish_log", PUBLISH_LOG_SCHEMA))
 
 
+def published_silver(spark: SparkSession, out: str, items: DataFrame) -> DataFrame:
+    """The Silver rows of the ``items`` (period, run_id) that refreshes have written below ``out``.
+
+    A run's rows lie in a folder per period, so only the folders that the items name are read. Items whose data is
+    elsewhere, or gone, add nothing.
+    """
+    schema = T.StructType([*(SILVER_SCHEMA[c] for c in SILVER_COLUMNS), T.StructField("run", T.StringType())])
+    written = read_written(spark, f"{out}/silver/silver_kpis", schema)
+    named = items.select("period", F.col("run_id").alias("run"))
+    return written.join(named, ["period", "run"], "left_semi").select(*SILVER_COLUMNS)
+
+
 def _newest_tag(log: DataFrame) -> str | None:
     return log.filter(F.col("ref_type") == C.TAG).agg(F.max_by("ref", F.struct("seq", "ref")).alias("t")).first()["t"]
 
@@ -70,9 +83,15 @@ def refs(spark: SparkSession, root: str) -> DataFrame:
     return C.list_refs(_log(spark, root))
 
 
-def silver_as_of(spark: SparkSession, root: str, tag: str | None = None) -> DataFrame:
-    log = _log(spark, root)
-    return C.read_as_of(read_silver_table(spark, root), log, tag or newest_tag(log)).select(*SILVER_COLUMNS)
+def silver_as_of(spark: SparkSession, root: str, tag: str | None = None, out: str | None = None) -> DataFrame:
+    """Silver as it stood at a release: the newest one by default. ``out`` is where refreshes write, if any ran."""
+    log = read_log(spark, root, out) if out else _log(spark, root)
+    tag = tag or newest_tag(log)
+    given = C.read_as_of(read_silver_table(spark, root), log, tag).select(*SILVER_COLUMNS)
+    if not out:
+        return given
+    items = C.tag_items(log, tag).where(F.col("table_name") == "silver_kpis")
+    return given.unionByName(published_silver(spark, out, items))
 
 
 def release_summary(spark: SparkSession, root: str, tag: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -99,9 +118,17 @@ def retire(spark: SparkSession, root: str, ref: str | None = None) -> DataFrame:
     return C.retire_run(log, ref or newest_live_branch(log)).select("ref", "action", "ref_type")
 
 
-def staged_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    run_id = run_id or newest_staged_run(_log(spark, root))
-    return C.read_staged_run(read_silver_table(spark, root), run_id)
+def staged_run(spark: SparkSession, root: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
+    """The Silver rows that a run wrote, published or refused: of the newest staged run by default.
+
+    With ``out``, where refreshes write, a run of theirs is found too.
+    """
+    run_id = run_id or newest_staged_run(read_log(spark, root, out) if out else _log(spark, root))
+    given = C.read_staged_run(read_silver_table(spark, root), run_id)
+    if not out:
+        return given
+    written = read_written(spark, f"{out}/silver/silver_kpis/run={run_id}", SILVER_SCHEMA)
+    return given.select(*SILVER_COLUMNS).unionByName(C.read_staged_run(written, run_id).select(*SILVER_COLUMNS))
 
 
 def lineage(spark: SparkSession, root: str) -> DataFrame:

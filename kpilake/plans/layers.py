@@ -18,11 +18,13 @@ visible only through the log entry that publishes it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,12 +35,15 @@ from kpilake.operators import ingest as I
 from kpilake.operators import marts as M
 from kpilake.operators import quality as Q
 from kpilake.operators import silver as S
-from kpilake.plans.catalog import read_log
+from kpilake.plans.catalog import published_silver, read_log
+from kpilake.plans.ingest import model_answers, staged_files
 from kpilake.schema import (
-    BRONZE_SCHEMA, DEFAULT_RUN_ID, DEFAULT_RUN_TS, MARTS, ORDERING, SILVER_COLUMNS, SILVER_SCHEMA,
+    BRONZE_SCHEMA, DEFAULT_RUN_ID, DEFAULT_RUN_TS, MARTS, ORDERING, PUBLISH_LOG_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA,
 )
 from kpilake.session import work_dir
-from kpilake.sources.tables import read_bronze, read_silver_table, read_table, read_written
+from kpilake.sources.tables import conform, read_bronze, read_silver_table, read_table, read_written
+
+logger = logging.getLogger(__name__)
 
 REPORT_SCHEMA = "step string, status string, run_id string, rows bigint, detail string"
 
@@ -53,21 +58,20 @@ def _bronze(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def ingest_step(
-    spark: SparkSession, root: str, out: str, files: DataFrame | None = None, batch_id: int | None = None
+    spark: SparkSession, root: str, out: str, files: DataFrame | None = None, batch_id: int | None = None,
+    answers: DataFrame | None = None,
 ) -> tuple[str, int, str, int]:
     """(status, rows, detail, batch_id) of the Bronze run; FAILED when documents were pending but none gave a row."""
     files = files if files is not None else read_table(spark, root, "report_files")
     ledger = _ledger(spark, root, out)
     batch_id = batch_id if batch_id is not None else I.next_batch_id(ledger, _bronze(spark, root, out))
-    batch = I.documents_to_bronze(files, ledger, batch_id)
-    outcomes = batch.outcomes.checkpoint()
-    counts = {r.outcome: r.n for r in outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if not counts:
+    batch = I.documents_to_bronze(files, ledger, batch_id, answers=answers)
+    I.append_batch(batch, f"{out}/bronze/bronze_kpis", f"{out}/ingest_ledger")
+    written = read_written(spark, f"{out}/ingest_ledger", ledger.schema).where(F.col("batch_id") == batch_id)
+    outcomes = written.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"), F.sum("row_count").alias("rows")).collect()
+    if not outcomes:
         return "SKIPPED", 0, "no pending documents", batch_id
-    I.append_batch(
-        I.BronzeBatch(batch.bronze, outcomes), f"{out}/bronze/bronze_kpis", f"{out}/ingest_ledger"
-    )
-    rows = spark.read.parquet(f"{out}/bronze/bronze_kpis/batch_id={batch_id}").count()
+    counts, rows = {r.outcome: r.n for r in outcomes}, sum(r.rows for r in outcomes)
     detail = ", ".join(f"{k}={v}" for k, v in sorted(counts.items()))
     if rows == 0 and counts.get("FAILED", 0) > 0:
         return "FAILED", 0, f"every document failed ({detail})", batch_id
@@ -75,11 +79,24 @@ def ingest_step(
 
 
 def _publish(commit: DataFrame, root: str, out: str) -> None:
-    """Append a publish to main and store the lineage edges that the log now implies."""
+    """Append a publish to main and store the lineage edges that the log now implies.
+
+    The edges only describe what was published, so failing to store them is logged and doesn't fail the run.
+    """
     spark = commit.sparkSession
     seq = C.append_commit(commit, f"{out}/publish_log")
-    edges = C.lineage_edges(read_log(spark, root, out))
-    edges.coalesce(1).write.mode("errorifexists").parquet(f"{out}/lineage/seq={seq}")
+    try:
+        edges = C.lineage_edges(read_log(spark, root, out))
+        edges.coalesce(1).write.mode("errorifexists").parquet(f"{out}/lineage/seq={seq}")
+    except Exception:
+        logger.exception("lineage of commit %s was not stored", seq)
+
+
+def write_counted(df: DataFrame, folder: str, *partition_by: str) -> int:
+    """Write ``df`` to the new ``folder`` and return how many rows that were, counted on the way."""
+    counted = Observation()
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by).parquet(folder)
+    return counted.get["rows"]
 
 
 def write_discards(pending: DataFrame, out: str, run_ts: datetime, run_id: str) -> DataFrame:
@@ -96,7 +113,7 @@ def write_discards(pending: DataFrame, out: str, run_ts: datetime, run_id: str)
 def silver_step(
     spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str, exclude: Sequence[int] = ()
 ) -> tuple[str, int, str, DataFrame]:
-    """(status, rows, detail, merged Silver) of a Silver run over the pending Bronze batches of ``root`` and ``out``.
+    """(status, rows written, detail, merged Silver) of a Silver run over the pending Bronze batches of ``root`` and ``out``.
 
     The periods that the run touches are staged under its id, hidden from main, and the gate reads what was
     written. A refusal raises DataQualityError: main stays as it was and the batches stay pending, so that a later
@@ -117,7 +134,7 @@ def silver_step(
     touched = pending.select("period").distinct()
     staged, _, _ = S.merge_pending(silver.join(touched, "period", "left_semi"), pending, run_ts, run_id)
     folder = f"{out}/silver/silver_kpis/run={run_id}"
-    staged.write.mode("errorifexists").partitionBy("period").parquet(folder)
+    rows = write_counted(staged, folder, "period")
     staged = read_written(spark, folder, staged.schema)
     periods = staged.select("period").distinct()
     items = periods.select(F.lit("silver_kpis").alias("table_name"), "period", F.lit(run_id).alias("run_id"))
@@ -132,7 +149,7 @@ def silver_step(
     Q.enforce(Q.silver_rules(merged), "silver gate")
     log = read_log(spark, root, out)
     _publish(C.publish_run(log, run_id, True, consumed=pending_ids, commit_time=run_ts), root, out)
-    return "SUCCESS", merged.count(), f"batches={pending_ids}", merged
+    return "SUCCESS", rows, f"batches={pending_ids}", merged
 
 
 def gold_step(
@@ -144,10 +161,10 @@ def gold_step(
     """
     if silver.isEmpty():
         return "SKIPPED", 0, "Silver is empty"
-    marts = {}
+    marts, counts = {}, {}
     for name, mart in M.build_marts(silver, read_table(spark, root, "units"), run_ts).items():
         folder = f"{out}/gold/{name}/run={run_id}"
-        mart.write.mode("errorifexists").parquet(folder)
+        counts[name] = write_counted(mart, folder)
         marts[name] = read_written(spark, folder, mart.schema)
     Q.enforce(Q.gold_rules(marts["unit_summary"], marts["kpi_detail"]), "gold gate")
     log = read_log(spark, root, out)
@@ -159,7 +176,6 @@ def gold_step(
         properties={"run_id": run_id},
     )
     _publish(commit, root, out)
-    counts = {n: df.count() for n, df in marts.items()}
     return "SUCCESS", sum(counts.values()), ", ".join(f"{n}={c}" for n, c in counts.items())
 
 
@@ -177,12 +193,10 @@ def current_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
     A rollback is such an entry too, so the next refresh starts from the state it restored.
     """
     base = read_silver_table(spark, root).select(*SILVER_COLUMNS)
-    schema = T.StructType([*(SILVER_SCHEMA[c] for c in SILVER_COLUMNS), T.StructField("run", T.StringType())])
-    written = read_written(spark, f"{out}/silver/silver_kpis", schema)
     items = C.ref_state(read_log(spark, root, out), C.MAIN).filter(F.col("table_name") == "silver_kpis")
-    live = written.join(items.select("period", F.col("run_id").alias("run")), ["period", "run"], "left_semi")
+    live = published_silver(spark, out, items)
     replaced = live.select("period").distinct()
-    return base.join(replaced, "period", "left_anti").unionByName(live.select(*SILVER_COLUMNS))
+    return base.join(replaced, "period", "left_anti").unionByName(live).select(*SILVER_COLUMNS)
 
 
 def refresh_all_layers(
@@ -191,15 +205,17 @@ def refresh_all_layers(
     out: str | None = None,
     run_ts: datetime = DEFAULT_RUN_TS,
     files: DataFrame | None = None,
+    answers: DataFrame | None = None,
 ) -> DataFrame:
     """Run the three layer jobs in order, stopping at the first failure; one report row per step run.
 
     ``files`` limits the Bronze run to some staged files (a stream's micro-batch); by default all
-    staged files of ``root`` are considered and the ledger decides which are pending.
+    staged files of ``root`` are considered and the ledger decides which are pending. ``answers`` are replies that a model
+    extractor has given already.
     """
     out = (out or f"{work_dir(spark)}/refresh-{run_label('lake', datetime.now())}").rstrip("/")
     report: list[tuple] = []
-    status, rows, detail, batch_id = ingest_step(spark, root, out, files)
+    status, rows, detail, batch_id = ingest_step(spark, root, out, files, answers=answers)
     report.append(("documents_to_bronze", status, f"batch_{batch_id}", rows, detail))
     if status != "FAILED":
         step, run_id = "bronze_to_silver", run_label("run_silver", run_ts)
@@ -212,3 +228,39 @@ def refresh_all_layers(
         except Q.DataQualityError as refusal:
             report.append((step, "FAILED", run_id, 0, str(refusal)))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+# The columns of what a refresh writes, over all tables that it writes to.
+OUTPUT_COLUMNS = (
+    "written_to string, source_path string, outcome string, row_count bigint, source_file string, kpi_code string, unit_code string,"
+    " unit_name string, period string, status string, target_value double, actual_value double, cause string,"
+    " corrective_action string, prev_period string, prev_actual_value double, growth_pct double, evaluated_count bigint,"
+    " passed_count bigint, failed_count bigint, completion_pct double, first_period string, last_period string, action string,"
+    " table_name string"
+)
+
+
+def refresh_and_read_back(spark: SparkSession, root: str, out: str | None = None, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Refresh all layers from every staged file, PDFs included; each row that this wrote, read back, with its table.
+
+    These are the ledger rows of the new batch, the rows that won in the Silver run, the four marts and main's log entries.
+    A refresh that stopped early has left fewer of them. Columns that a table lacks are NULL.
+    """
+    out = out or f"{work_dir(spark)}/refresh-{uuid4().hex}"
+    before = C.next_seq(read_log(spark, root, out))
+    report = refresh_all_layers(spark, root, out, run_ts, staged_files(spark, root), model_answers(spark, root))
+    run = {r.step: r.run_id for r in report.collect() if r.status != "SKIPPED"}
+    ledger = read_written(spark, f"{out}/ingest_ledger", read_table(spark, root, "ingest_ledger").schema)
+    batch_id = int(run.get("documents_to_bronze", "batch_0").removeprefix("batch_"))
+    written = {"ingest_ledger": ledger.where(F.col("batch_id") == batch_id)}
+    if "bronze_to_silver" in run:
+        silver = read_written(spark, f"{out}/silver/silver_kpis/run={run['bronze_to_silver']}", SILVER_SCHEMA)
+        written["silver_kpis"] = silver.where(F.col("run_id") == run["bronze_to_silver"])
+    log = read_written(spark, f"{out}/publish_log", PUBLISH_LOG_SCHEMA)
+    on_main = (F.col("seq") >= before) & (F.col("ref") == C.MAIN)
+    written["publish_log"] = log.where(on_main)
+    if "silver_to_gold" in run and not log.where(on_main & F.col("message").contains(run["silver_to_gold"])).isEmpty():
+        written |= {name: spark.read.parquet(f"{out}/gold/{name}/run={run['silver_to_gold']}") for name in MARTS}
+    columns = T.StructType.fromDDL(OUTPUT_COLUMNS)
+    rows = [conform(df.withColumn("written_to", F.lit(name)), columns) for name, df in written.items()]
+    return reduce(DataFrame.unionByName, rows)

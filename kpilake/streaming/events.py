@@ -108,6 +108,7 @@ def message_records(parsed: DataFrame) -> DataFrame:
     records = ok.select(
         "partition",
         "offset",
+        "event_time",
         F.coalesce(F.col("msg.source_path"), F.col("key")).alias("source_path"),
         *fields,
         F.coalesce(own, F.lit(UNKNOWN_PERIOD)).alias("period"),
@@ -115,17 +116,22 @@ def message_records(parsed: DataFrame) -> DataFrame:
     return records
 
 
-def events_to_bronze(records: DataFrame, batch_id: int) -> DataFrame:
-    """Message records of one micro-batch as Bronze rows keyed by (partition, offset)."""
+def message_rows(records: DataFrame, batch_id: int) -> DataFrame:
+    """Message records of one micro-batch cleaned like extracted records, with partition, offset and event_time."""
     normalized = normalize_records(
         records.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn(
             "row_pos", F.col("offset")
         )
     )
-    return bronze_rows(normalized, keep=("partition", "offset")).select(*EVENT_BRONZE_COLUMNS)
+    return bronze_rows(normalized, keep=("partition", "offset", "event_time"))
+
+
+def events_to_bronze(records: DataFrame, batch_id: int) -> DataFrame:
+    """Message records of one micro-batch as Bronze rows keyed by (partition, offset)."""
+    return message_rows(records, batch_id).select(*EVENT_BRONZE_COLUMNS)
 
 
-def _overwrite_partition(df: DataFrame, path: str) -> None:
+def overwrite_partition(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -143,8 +149,8 @@ def write_micro_batch(bronze_path: str, quarantine_path: str):
             bad = parsed.filter(F.col("reason").isNotNull()).select(
                 "partition", "offset", "key", "value", "reason", F.lit(batch_id).cast("long").alias("batch_id")
             )
-            _overwrite_partition(bad, quarantine_path)
-            _overwrite_partition(events_to_bronze(message_records(parsed), batch_id), bronze_path)
+            overwrite_partition(bad, quarantine_path)
+            overwrite_partition(events_to_bronze(message_records(parsed), batch_id), bronze_path)
         finally:
             parsed.unpersist()
 
