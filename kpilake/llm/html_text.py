@@ -5,8 +5,11 @@ step, and an element's sum is discounted by the share of its text that is link t
 main element around it, holds the article; siblings that score well themselves, or are long plain paragraphs, belong to
 it too. So do headings, short paragraphs and lists beside it, unless they are links or outside the page's article.
 
-Elements that never hold an article (scripts, navigation, forms and so on), and those whose class or id says that
-they hold notices, adverts or comments, are skipped with all they contain.
+Elements that seldom hold an article (navigation, forms and so on), and those whose class or id says that they hold
+notices, adverts or comments, are left out with all they contain, unless most of the page's text is inside: such an element
+is a frame around the page. Scripts, buttons and hidden elements are always left out.
+
+Tags and attributes end where browsers end them, and reading a page takes time in proportion to its length.
 """
 
 from __future__ import annotations
@@ -18,17 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>)", re.S)
+# Comments, declarations and tags. A quote opens a value only right after an equals sign; what isn't closed goes on to the end.
+TAG = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z))""",
+    re.S,
+)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""\b(?:hidden(?=[\s/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.I)
-SPACE = re.compile(r"[\s​﻿]+")
+SPACE = re.compile(r"\s+")
 
 # Text inside is never markup.
-RAW = frozenset("script style textarea title noscript template iframe xmp svg math".split())
+RAW = frozenset("script style textarea title noscript template iframe xmp svg annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SKIPPED = frozenset(
-    "nav header footer aside form button select option label fieldset menu dialog object canvas audio video".split()
-)
+NO_TEXT = frozenset("button select option label menu dialog object canvas audio video".split())
+SKIPPED = NO_TEXT | frozenset("nav header footer aside form fieldset".split())
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 head hr html li main "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -37,7 +44,10 @@ PARAGRAPHS = frozenset("p pre h1 h2 h3 h4 h5 h6".split())
 PROSE = PARAGRAPHS | {"li", "dt", "dd", "blockquote", "figcaption"}
 CLOSES_P = BLOCKS | SKIPPED - {"button", "select", "option", "label", "object", "canvas", "audio", "video"}
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-# Words of class names and ids of elements around an article.
+FRAME = 0.8  # an element with more than this share of the page's text is a frame around it
+# Words of class names and ids of elements around an article. Names like has-sidebar tell what an element contains.
+CONTAINS = re.compile(r"(?<!\S)(?:has|is|no|with|without)[-_]\S+", re.I)
+READERS = re.compile(r"comments?|disqus", re.I)
 UNLIKELY = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|menu|modal|"
     r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
@@ -47,27 +57,32 @@ UNLIKELY = re.compile(
 
 
 class Element:
-    """An element with the text blocks found directly in it, by their place in the page."""
+    """An element of the page. ``outside`` is the largest share of the page's text with which it is still left out."""
 
-    __slots__ = ("name", "parent", "skip", "score", "length", "linked")
+    __slots__ = ("name", "parent", "outside", "hidden", "score", "length", "linked", "inside", "branch", "prose")
 
-    def __init__(self, name: str, parent: Element | None, skip: bool):
-        self.name, self.parent, self.skip = name, parent, skip
+    def __init__(self, name: str, parent: Element | None, outside: float = 0.0):
+        self.name, self.parent, self.outside, self.hidden = name, parent, outside, False
         self.score = self.length = self.linked = 0.0
 
 
-def _is_unlikely(name: str, attributes: str) -> bool:
+def _outside(name: str, attributes: str) -> float:
+    """0 for an element that may hold the article, 1 for one that never does."""
+    if name in NO_TEXT or attributes and HIDDEN.search(attributes):
+        return 1.0
     if name in SKIPPED:
-        return True
+        return FRAME
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    said = " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes))
-    return bool(said and UNLIKELY.search(said)) or bool(HIDDEN.search(attributes))
+        return 0.0
+    said = CONTAINS.sub("", " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes)))
+    found = UNLIKELY.search(said) if said else None
+    return 0.0 if not found else 0.99 if READERS.search(found[0]) else FRAME
 
 
-def _blocks(html: str) -> list[tuple[Element, str, int]]:
-    """Text blocks in page order: the element each is in, its text and the length of its link text."""
-    root = here = Element("", None, False)
+def _all_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """The elements, and text blocks in page order: the element each is in, its text and the length of its link text."""
+    here = Element("", None)
+    elements = [here]
     found: list[tuple[Element, str, int]] = []
     pieces: list[str] = []
     linked = links = at = 0
@@ -92,7 +107,7 @@ def _blocks(html: str) -> list[tuple[Element, str, int]]:
     while at < len(html):
         tag = TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
-        if text and not here.skip:
+        if text:
             pieces.append(text)
             linked += len(text) if links else 0
         if not tag:
@@ -102,7 +117,7 @@ def _blocks(html: str) -> list[tuple[Element, str, int]]:
             continue
         if name in RAW:
             if not tag[1]:
-                end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+                end = re.compile(rf"</{name}(?:\s[^>]*+)?>", re.I).search(html, at)
                 at = end.end() if end else len(html)
             continue
         if name == "a":
@@ -119,9 +134,34 @@ def _blocks(html: str) -> list[tuple[Element, str, int]]:
                 if name in SIBLINGS:
                     close(SIBLINGS[name], frozenset(("ul", "ol", "dl", "table")))
                 if name not in VOID:
-                    here = Element(name, here, here.skip or _is_unlikely(name, tag[3]))
+                    here = Element(name, here, _outside(name, tag[3]))
+                    elements.append(here)
     end_block()
-    return found
+    return elements, found
+
+
+def _measure(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Give every element the length of the text in it and of its link text."""
+    for element in elements:
+        element.length = element.linked = 0.0
+    for element, text, linked in blocks:
+        element.length, element.linked = element.length + len(text), element.linked + linked
+    for element in reversed(elements[1:]):  # parents come before their children
+        element.parent.length += element.length
+        element.parent.linked += element.linked
+
+
+def _blocks(html: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """As ``_all_blocks``, without the blocks in elements that are left out."""
+    elements, blocks = _all_blocks(html)
+    _measure(elements, blocks)
+    whole = elements[0].length - elements[0].linked
+    for element in elements[1:]:
+        left_out = element.outside == 1 or element.length - element.linked <= element.outside * whole
+        element.hidden = element.parent.hidden or element.outside > 0 and left_out
+    blocks = [block for block in blocks if not block[0].hidden]
+    _measure(elements, blocks)
+    return elements, blocks
 
 
 def _around(element: Element | None, names: tuple[str, ...]) -> Element | None:
@@ -133,17 +173,15 @@ def _around(element: Element | None, names: tuple[str, ...]) -> Element | None:
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by a blank line; empty if there is none."""
-    blocks = _blocks(html)
-    for element, text, linked in blocks:
+    elements, blocks = _blocks(html)
+    for element, text, _ in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= 25 else len(text) / 100
-        share, up, own = 1.0, element, element
+        share, up = 1.0, element
         if element.name in PARAGRAPHS and element.parent is not None:  # the holder of a paragraph gets all its points
             element.score, up = element.score + points, element.parent
-        while up is not None:
+        while up is not None and share > 1e-9:
             up.score += points * share
             share, up = share / 2, up.parent
-        while own is not None:
-            own.length, own.linked, own = own.length + len(text), own.linked + linked, own.parent
 
     def worth(e: Element) -> float:
         return e.score * (1 - e.linked / e.length) if e.length else 0.0
@@ -160,25 +198,22 @@ def main_text(html: str) -> str:
     enough = max(10.0, worth(best) * 0.2)
     marked = _around(best, ("article", "main"))
     best = marked or best
-    chosen, with_short = {id(best)}, marked is None or _around(best.parent, ("main",)) is not None
-
-    def belongs(element: Element) -> bool:
-        child, prose = element, False
-        while child is not None:
-            if id(child) in chosen:
-                return True
-            prose = prose or child.name in PROSE
-            if child.parent is best.parent and child.parent is not None:
-                density = child.linked / child.length if child.length else 1
-                if worth(child) >= enough or child.name == "p" and child.length > 80 and density < 0.25:
-                    chosen.add(id(child))
-                    return True
-                if with_short and prose and density < 0.25:
-                    return True
-            child = child.parent
-        return False
-
-    return "\n\n".join(text for element, text, _ in blocks if belongs(element))
+    with_short = marked is None or _around(best.parent, ("main",)) is not None
+
+    def is_beside(branch: Element, prose: bool) -> bool:
+        """True if a sibling of the container belongs to the article, or the ``prose`` in it does."""
+        density = branch.linked / branch.length if branch.length else 1
+        plain = density < 0.25
+        return worth(branch) >= enough or plain and (branch.name == "p" and branch.length > 80 or with_short and prose)
+
+    for element in elements:  # parents first
+        up, top = element.parent, element.parent is not None and element.parent is best.parent
+        element.inside = element is best or up is not None and up.inside
+        element.branch = element if top else up and up.branch
+        element.prose = element.name in PROSE or not top and up is not None and up.prose
+    return "\n\n".join(
+        text for element, text, _ in blocks if element.inside or element.branch and is_beside(element.branch, element.prose)
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -247,3 +247,29 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
     odd = ["", " \n ", "It's. DON'T, i'm!", "É. été, İ. ΟΔΟΣ.", "a\tb\x85c. 3,a.", "Wort### Größe, größe GRÖßE", "x<|endoftext|>, <|endoftext|>"]
     letters = [f"Q{chr(c)}x. {chr(c)}" for c in range(33, 0x600)]
     assert [by_word(t) for t in odd + letters] == [whole(t) for t in odd + letters]
+
+
+ARTICLE = "<p>A long paragraph, with commas, that goes on for quite a while, as articles do.</p>" * 4
+WHOLE = "\n\n".join(["A long paragraph, with commas, that goes on for quite a while, as articles do."] * 4)
+
+
+@pytest.mark.parametrize("page", [
+    *[f"<nav>Menu</nav><div class='{c}'>{ARTICLE}<div class=sidebar>Call us today.</div></div>" for c in ("content has-sidebar", "layout no-sidebar", "wrapper header-fixed")],
+    f"<form action=x><nav>Menu</nav><div>{ARTICLE}</div><input><button>Send</button></form>",
+    f"<div>{ARTICLE}</div><div id=comments><p>I liked this, really, a lot, and so will you, dear reader, I am sure of that.</p></div>",
+])
+def test_frames_around_the_page(page):
+    assert html_text.main_text(page) == WHOLE
+
+
+def test_tags_end_where_browsers_end_them():
+    assert html_text.main_text("<p>See <a title=Bob's>it</a> here, it's <b x='>'>fine</b></p><p>more 'text' E = <math><mi>m</mi></math></p>") == "See it here, it's fine\n\nmore 'text' E = m"
+    assert html_text.main_text("<p>wo​rd﻿ and  more</p>") == "wo​rd﻿ and more"
+    for hostile in ("<x" * 500_000, "<x a='" * 150_000, "<!--" * 250_000, "<div>a" * 60_000):  # quadratic time would take hours
+        html_text.main_text(hostile)
+
+
+def test_pages_that_are_missing(spark):
+    pages = spark.createDataFrame([(1, "<p>x</p>", "old")], "page_id long, html string, text string")
+    assert html_text.extract_main_text(pages.limit(0)).collect() == []
+    assert html_text.extract_main_text(pages.unionByName(pages)).select("text").collect() == [("x",), ("x",)]
