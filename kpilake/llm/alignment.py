@@ -26,10 +26,13 @@ from kpilake.llm.bpe import byte_letters
 from kpilake.llm.shared import stored, whole_text
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-BLOCK_CHARACTERS = 1 << 21
+BLOCK_CHARACTERS = 1 << 23
+WORDS_AT_ONCE = 1000
+# Where byte-level tokenizers part a text before they encode it.
+BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
-# Arrays of 32-bit integers are kept as bytes. words: the words of all texts in a row, text_words of each; a and b: the ids
+# Arrays of integers, kept as bytes. words: the words of all texts in a row, text_words of each; a and b: the ids
 # of the block's distinct words in a row, word_a and word_b of each.
 PARTS = ["text_words", "words", "a", "word_a", "b", "word_b"]
 BLOCK_DDL = f"block long, keys array<string>, {', '.join(f'{p} binary' for p in PARTS)}, pairs array<long>, n_docs array<long>"
@@ -41,6 +44,7 @@ class Tokenizers:
     def __init__(self, a_file: str, b_file: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core already
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
@@ -55,18 +59,54 @@ class Tokenizers:
             bytes([int(piece[1:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        # The same vocabulary in a library that reads long texts several times faster.
+        ranks = {name: i for i, name in enumerate(self.a_bytes) if name and i not in special}
+        self.a_fast = Encoding("a", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.a_size, self.b_size = (np.array([len(x) for x in each]) for each in (self.a_bytes, self.b_bytes))
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]], list[bool]]:
-        """Ids of ' ' + each word by either tokenizer, and whether the bytes of both give that text again."""
-        spaced = [f" {word}" for word in words]
-        a = [found.ids for found in self.a.encode_batch(spaced, add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)  # puts the space before each by itself
-        whole = []
-        for text, x, y in zip(spaced, a, b):
-            data = text.encode()
-            whole.append(b"".join([self.a_bytes[i] for i in x]) == data == b"".join([self.b_bytes[i] for i in y]))
-        return a, b, whole
+    def encode(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Ids of ' ' + each word in a row and their number per word, by a and by b, and whether both give the word again."""
+        code, whole = [[], [], [], []], []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at : at + WORDS_AT_ONCE]
+            found = self._encode_joined(part)
+            if found is None:
+                found, good = self._encode_each(part)
+            else:
+                good = [True] * len(part)
+            whole += good
+            for values, more in zip(code, found):
+                values.append(more)
+        return [np.concatenate([np.empty(0, np.int32), *values]) for values in code], np.array(whole, bool)
+
+    def _encode_joined(self, words: list[str]) -> list[np.ndarray] | None:
+        """The words encoded as one text; None if the tokens don't give it again or don't end where words do."""
+        text = " ".join(words)
+        data = f" {text}".encode()
+        ends, code = np.cumsum([len(word.encode()) + 1 for word in words]), []
+        encoded = self.a_fast.encode_ordinary(f" {text}"), self.b.encode(text)
+        for ids, names, size in zip(encoded, (self.a_bytes, self.b_bytes), (self.a_size, self.b_size)):
+            if b"".join(map(names.__getitem__, ids)) != data:
+                return None
+            ids = np.array(ids, np.int32)
+            token_ends = np.cumsum(size[ids])
+            last = np.searchsorted(token_ends, ends)
+            if (token_ends[last] != ends).any():
+                return None
+            code += [ids, np.diff(last, prepend=-1).astype(np.int32)]
+        return code
+
+    def _encode_each(self, words: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """The words encoded one by one; those that the tokens don't give again get none."""
+        good, a, b = [], [], []
+        for word in words:
+            data = f" {word}".encode()
+            x, y = self.a.encode(f" {word}", add_special_tokens=False).ids, self.b.encode(word)
+            good.append(b"".join([self.a_bytes[i] for i in x]) == data == b"".join([self.b_bytes[i] for i in y]))
+            a.append(x if good[-1] else [])
+            b.append(y if good[-1] else [])
+        code = [[i for ids in a for i in ids], list(map(len, a)), [i for ids in b for i in ids], list(map(len, b))]
+        return [np.array(values, np.int32) for values in code], good
 
 
 @lru_cache(maxsize=2)
@@ -74,6 +114,15 @@ def tokenizers(a_file: str, b_file: str) -> Tokenizers:
     return Tokenizers(a_file, b_file)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """32-bit integers with all their lowest bytes first, then the next and so on, which compresses well."""
+    return np.ascontiguousarray(values.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of every range, in a row."""
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
@@ -116,27 +165,29 @@ def _block(known: Tokenizers, texts: list[str], keys: list[str], copies: list[in
     """A row of blocks: texts tokenised, without those whose tokens don't give the text again."""
     index: dict[str, int] = {}
     placed = [[index.setdefault(word, len(index)) for word in BETWEEN_WORDS.split(text)] for text in texts]
-    a, b, whole = known.encode(list(index))
-    if not all(whole):
-        good = [all(whole[word] for word in words) for words in placed]
-        texts, keys, copies, placed = ([x for x, ok in zip(each, good) if ok] for each in (texts, keys, copies, placed))
-        a, b = ([ids if ok else [] for ids, ok in zip(each, whole)] for each in (a, b))
-    row = {
-        "text_words": [len(words) for words in placed], "words": [word for words in placed for word in words],
-        "a": [i for ids in a for i in ids], "word_a": list(map(len, a)), "b": [i for ids in b for i in ids], "word_b": list(map(len, b)),
-    }
-    row = {name: np.array(values, np.int32) for name, values in row.items()}
+    words = sorted(index, key=lambda word: word != word.strip())  # those with white space at an end can't be joined to others
+    order = np.array([index[word] for word in words], np.int32)
+    new_place = np.empty_like(order)
+    new_place[order] = np.arange(len(order))
+    code, whole = known.encode(words)
+    text_words = np.array(list(map(len, placed)), np.int32)
+    numbers = new_place[np.fromiter((word for words in placed for word in words), np.int32, text_words.sum())]
+    if not whole.all():
+        good = np.bincount(np.repeat(np.arange(len(texts)), text_words), ~whole[numbers], len(texts)) == 0
+        numbers, text_words = numbers[np.repeat(good, text_words)], text_words[good]
+        keys, copies = ([x for x, ok in zip(each, good) if ok] for each in (keys, copies))
+    row = dict(zip(PARTS, [text_words, numbers, *code]))
     links = Links(known, row["a"], row["word_a"], row["b"], row["word_b"])
 
     # A pair counts once for each text that has it, times the documents that have the text.
-    text_of = np.repeat(np.arange(len(placed)), row["text_words"])
-    text_of, word = np.divmod(np.unique(text_of * len(index) + row["words"]), max(len(index), 1))
+    text_of = np.repeat(np.arange(len(text_words)), text_words)
+    text_of, word = np.divmod(np.unique(text_of * len(index) + numbers), max(len(index), 1))
     sizes = links.per_word[word]
     pair = links.link_pair[_expand((np.cumsum(links.per_word) - links.per_word)[word], sizes)]
     text_of, pair = np.divmod(np.unique(np.repeat(text_of, sizes) * len(links.pairs) + pair), max(len(links.pairs), 1))
     n_docs = np.zeros(len(links.pairs), np.int64)
     np.add.at(n_docs, pair, np.array(copies, np.int64)[text_of])
-    return {name: values.tobytes() for name, values in row.items()} | {"keys": keys, "pairs": links.pairs, "n_docs": n_docs}
+    return {name: packed(values) for name, values in row.items()} | {"keys": keys, "pairs": links.pairs, "n_docs": n_docs}
 
 
 def tokenized_blocks(texts: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -204,7 +255,7 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = {name: batch.column(name)[at] for name in batch.schema.names}
-                part = {name: np.frombuffer(row[name].as_py(), np.int32) for name in PARTS}
+                part = {name: unpacked(row[name].as_py()) for name in PARTS}
                 links = Links(known, part["a"], part["word_a"], part["b"], part["word_b"])
                 order = np.argsort(row["pair"].values.to_numpy())
                 n_docs = row["n_docs"].values.to_numpy()[order][links.link_pair]

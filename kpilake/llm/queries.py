@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kpilake.llm import (
     alignment, bpe, byte_dedup, decontamination, fingerprints, html_text, mixing, passage_dedup, quality, simhash, token_store,
 )
-from kpilake.llm.shared import stored, stored_path
+from kpilake.llm.shared import stored, stored_path, whole_text
 from kpilake.sources.tables import read_table
 
 END_OF_TEXT = 2
@@ -43,9 +43,9 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _tokenized(spark, read_table(spark, sf_dir, "documents"))
 
 
-def _tokenized(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def _tokenized(spark: SparkSession, docs: DataFrame, in_order: bool = True) -> DataFrame:
     folder = stored_path(spark, "tokens")
-    token_store.write_tokens(docs, folder, word_tokenizer(), END_OF_TEXT, by_word=True)
+    token_store.write_tokens(docs, folder, word_tokenizer(), END_OF_TEXT, by_word=True, in_order=in_order)
     return token_store.read_documents(spark, folder)
 
 
@@ -124,10 +124,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near duplicates; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near duplicates: that of the smallest doc_id.
+
+    A document without an id goes by a checksum of its text, above all ids. Of rows equal in id and text one stays.
+    """
+    number = F.shiftrightunsigned(F.xxhash64(whole_text()), 2) + (1 << 62)
+    named = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), number).alias("row_id"), "text")
+    groups = stored(simhash.near_duplicates(named.select(F.col("row_id").alias("doc_id"), "text")), "near-duplicates")
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id")).distinct()
+    left = named.join(others, "row_id", "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row_id")).count().where("count > 1").select("row_id")
+    repeated = stored(repeated, "repeated-ids")
+    if not repeated.isEmpty():
+        again = left.join(repeated, "row_id", "left_semi").dropDuplicates(["row_id", "text"])
+        left = left.join(repeated, "row_id", "left_anti").unionByName(again.select(*left.columns))
+    return left.select("doc.*")
 
 
 def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -141,5 +152,5 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` written to a token store; where each begins, its length and its checksum."""
-    return _tokenized(spark, docs)
+    """``docs`` written to a token store in the order that they have; where each begins, its length and its checksum."""
+    return _tokenized(spark, docs, in_order=False)

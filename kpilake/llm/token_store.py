@@ -7,7 +7,7 @@ to every 512th bit are stored (the rank directory), so reading a token touches a
 decodes nothing else.
 
 A store is a folder of two Parquet tables. ``segments`` holds the codes of whole documents in ascending doc_id
-order, a bounded number of tokens a row unless one document has more; ``shards`` holds the position in the corpus
+order or in the order in which they came, a bounded number of tokens a row unless one document has more; ``shards`` holds the position in the corpus
 at which each shard begins. Spark writes both, so a lost executor only repeats its own shards.
 """
 
@@ -137,12 +137,14 @@ def text_encoder(path: str, by_word: bool = False, remembered: int = 1_000_000)
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, by_word: bool = False, segment_tokens: int = 1 << 19
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, by_word: bool = False, segment_tokens: int = 1 << 19,
+    in_order: bool = True,
 ) -> None:
     """Tokenise every text, end each document with ``end_id`` and write the store to the new ``folder``.
 
     Documents are stored in ascending doc_id order, those without an id first and rows of equal id in the order
-    of their texts. Null text counts as empty: its document has the end id only. Other columns aren't stored.
+    of their texts. Without ``in_order`` they keep the order of ``docs``, such as a random one, and aren't shuffled. Null
+    text counts as empty: its document has the end id only. Other columns aren't stored.
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +176,9 @@ def write_tokens(
 
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(segments, SEGMENT_DDL).write.parquet(f"{folder}/segments")
+    if in_order:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    rows.mapInArrow(segments, SEGMENT_DDL).write.parquet(f"{folder}/segments")
 
     # One row per shard: as many as the write had tasks.
     sizes = spark.read.parquet(f"{folder}/segments").groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
