@@ -303,18 +303,24 @@ def extract_with_retry(
     waits: tuple[float, ...] = (15.0, 30.0),
     pause_after_document: float = 0.0,
     partitions: int | None = None,
+    with_version: bool = False,
 ) -> DataFrame:
     """Call a user extractor once per supported document: (source_path, response, attempts, error).
 
+    ``with_version`` gives path, modification_time and length in place of source_path.
+
     ``extractor_factory()`` runs once per partition (a client is created there, not per row) and
     returns ``extract(document) -> json``, where ``document`` has path, extension, content and, for
     DOCX, text. ``partitions`` caps how many documents are extracted at the same time.
     """
-    docs = files.select("path", "content", extension("path").alias("extension"))
+    version = [F.unix_micros("modification_time").alias("micros"), "length"] if with_version else []
+    docs = files.select("path", "content", extension("path").alias("extension"), *version)
     docs = docs.filter(F.col("extension").isin(*SUPPORTED_EXTENSIONS))
     if partitions:
         docs = docs.repartition(partitions)
 
+    more = ["micros", "length"] if with_version else []
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         extract = extractor_factory()
         for batch in batches:
@@ -327,12 +333,17 @@ def extract_with_retry(
                     "text": parse_docx(rec["content"])[0] if rec["extension"] == ".docx" else None,
                 }
                 reply, attempts, error = call_with_retry(lambda: extract(doc), max_attempts, waits)
-                out.append((rec["path"], reply, attempts, error))
+                out.append((rec["path"], reply, attempts, error, *[rec[c] for c in more]))
                 if pause_after_document:
                     time.sleep(pause_after_document)
-            yield pd.DataFrame(out, columns=["source_path", "response", "attempts", "error"])
+            yield pd.DataFrame(out, columns=[*REPLY_SCHEMA.fieldNames(), *more])
 
-    return docs.mapInPandas(run, REPLY_SCHEMA)
+    if not with_version:
+        return docs.mapInPandas(run, REPLY_SCHEMA)
+    found = docs.mapInPandas(run, T.StructType([*REPLY_SCHEMA, *[T.StructField(c, T.LongType()) for c in more]]))
+    return found.select(
+        F.col("source_path").alias("path"), F.timestamp_micros("micros").alias("modification_time"), "length", "response", "attempts", "error"
+    )
 
 
 def extract_records(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kpilake.operators import extract as X
 from kpilake.operators import ingest as I
+from kpilake.operators import reply_store as R
 from kpilake.plans.records import BRONZE_ROWS_SQL
 from kpilake.schema import INGEST_LEDGER_SCHEMA
 from kpilake.session import work_dir
@@ -217,3 +218,17 @@ def new_batch_outcomes(spark: SparkSession, root: str, out: str | None = None) -
     batch_id = I.next_batch_id(ledger, read_bronze(spark, root))
     answers = model_answers(spark, root)
     return ingest_pending(spark, staged_files(spark, root), ledger, batch_id, out, answers).select(*I.LEDGER_COLUMNS)
+
+
+def extraction_in_two_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Extract the PDFs in a run that ends after half of them and one that goes on from its stored replies.
+
+    One row per file, with the number of times that it was asked for in both.
+    """
+    store = store or f"{work_dir(spark)}/replies-{uuid4().hex}"
+    pdfs = read_table(spark, root, "pdf_reports")
+    files = R.extractable(pdfs.select(*X.FILE_VERSION))
+    first = files.orderBy("path").limit(files.count() // 2)
+    for run in (first, files):
+        R.ask_missing(run, store, R.asking_table(pdfs))
+    return R.replies(spark, store).select("path", "modification_time", "length", "calls", "response", "error")

@@ -152,6 +152,19 @@ def silver_step(
     return "SUCCESS", rows, f"batches={pending_ids}", merged
 
 
+def publish_marts(spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str) -> None:
+    """Make a run's four marts visible on main with one commit."""
+    log = read_log(spark, root, out)
+    items = spark.createDataFrame([(m, None, run_id) for m in MARTS], "table_name string, period string, run_id string")
+    main_items = C.ref_state(log, C.MAIN).join(items.select("table_name"), "table_name", "left_anti")
+    commit = C.commit_rows(
+        main_items.unionByName(items), seq=C.next_seq(log), base_seq=C.head_seq(log, C.MAIN), action="PUBLISH", ref=C.MAIN,
+        ref_type=C.BRANCH, author="kpilake", message=f"publish {run_id}", commit_time=run_ts,
+        properties={"run_id": run_id},
+    )
+    _publish(commit, root, out)
+
+
 def gold_step(
     spark: SparkSession, root: str, out: str, silver: DataFrame, run_ts: datetime, run_id: str
 ) -> tuple[str, int, str]:
@@ -167,15 +180,7 @@ def gold_step(
         counts[name] = write_counted(mart, folder)
         marts[name] = read_written(spark, folder, mart.schema)
     Q.enforce(Q.gold_rules(marts["unit_summary"], marts["kpi_detail"]), "gold gate")
-    log = read_log(spark, root, out)
-    items = spark.createDataFrame([(m, None, run_id) for m in MARTS], "table_name string, period string, run_id string")
-    main_items = C.ref_state(log, C.MAIN).join(items.select("table_name"), "table_name", "left_anti")
-    commit = C.commit_rows(
-        main_items.unionByName(items), seq=C.next_seq(log), base_seq=C.head_seq(log, C.MAIN), action="PUBLISH", ref=C.MAIN,
-        ref_type=C.BRANCH, author="kpilake", message=f"publish {run_id}", commit_time=run_ts,
-        properties={"run_id": run_id},
-    )
-    _publish(commit, root, out)
+    publish_marts(spark, root, out, run_ts, run_id)
     return "SUCCESS", sum(counts.values()), ", ".join(f"{n}={c}" for n, c in counts.items())
 
 
