@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kpilake.operators import history as H
+from kpilake.operators import reports as R
 from kpilake.sources.tables import read_bronze, read_silver_table, read_table
 
 RESTATEMENTS_SQL = """
@@ -36,3 +37,18 @@ def period_proposals(spark: SparkSession, root: str) -> DataFrame:
     return H.missing_period_proposals(
         read_bronze(spark, root), read_silver_table(spark, root), read_table(spark, root, "publish_log")
     )
+
+
+def gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The quarters missing from each KPI's reports."""
+    return R.reporting_gaps(read_silver_table(spark, root))
+
+
+def doubtful_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Results whose verdict contradicts their numbers."""
+    return R.verdict_conflicts(read_silver_table(spark, root))
+
+
+def scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Each KPI's year in one row."""
+    return R.annual_scorecard(read_silver_table(spark, root), read_table(spark, root, "units"))
