@@ -26,7 +26,7 @@ from kpilake.llm.bpe import byte_letters
 from kpilake.llm.shared import stored, whole_text
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-BLOCK_CHARACTERS = 1 << 23
+BLOCK_CHARACTERS = 1 << 21
 WORDS_AT_ONCE = 1000
 # Where byte-level tokenizers part a text before they encode it.
 BYTE_LEVEL_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -233,6 +233,25 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _measured(known: Tokenizers, row: dict[str, pa.Scalar]) -> pa.RecordBatch:
+    """The measures and groups of a block's texts, given the counts of its pairs."""
+    part = {name: unpacked(row[name].as_py()) for name in PARTS}
+    links = Links(known, part["a"], part["word_a"], part["b"], part["word_b"])
+    order = np.argsort(row["pair"].values.to_numpy())
+    n_docs = row["n_docs"].values.to_numpy()[order][links.link_pair]
+    best = row["best"].values.to_numpy(zero_copy_only=False)[order][links.link_pair]
+    n_groups, groups = links.groups()
+    bounds = np.concatenate([[0], np.cumsum(links.per_word)])
+    sums = [np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in (best, n_docs)]
+    per_word = np.stack([part["word_a"], part["word_b"], n_groups, links.per_word, *[np.diff(x[bounds]) for x in sums]], axis=1)
+    ends = np.cumsum(part["text_words"])
+    words, starts = part["words"], ends - part["text_words"]
+    totals = np.add.reduceat(per_word[words], starts, axis=0, dtype=np.int64) if len(starts) else per_word[:0]
+    said = ["".join([groups[i] for i in words[a:b].tolist()])[:-1] for a, b in zip(starts.tolist(), ends.tolist())]
+    columns = [row["keys"].values, *map(pa.array, np.ascontiguousarray(totals.T)), pa.array(said, pa.string())]
+    return pa.RecordBatch.from_arrays(columns, ["key", *MEASURES, "groups"])
+
+
 def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """The alignment of every distinct text that both tokenizers can give back: its ``key``, ``MEASURES`` and ``groups``.
 
@@ -254,26 +273,7 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         known = tokenizers(a_file, b_file)
         for batch in batches:
             for at in range(batch.num_rows):
-                row = {name: batch.column(name)[at] for name in batch.schema.names}
-                part = {name: unpacked(row[name].as_py()) for name in PARTS}
-                links = Links(known, part["a"], part["word_a"], part["b"], part["word_b"])
-                order = np.argsort(row["pair"].values.to_numpy())
-                n_docs = row["n_docs"].values.to_numpy()[order][links.link_pair]
-                best = row["best"].values.to_numpy(zero_copy_only=False)[order][links.link_pair]
-                n_groups, groups = links.groups()
-                bounds = np.concatenate([[0], np.cumsum(links.per_word)])
-                sums = [np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in (best, n_docs)]
-                per_word = np.stack(
-                    [part["word_a"], part["word_b"], n_groups, links.per_word, *[np.diff(x[bounds]) for x in sums]], axis=1
-                )
-                ends = np.cumsum(part["text_words"])
-                words, starts = part["words"], ends - part["text_words"]
-                totals = np.add.reduceat(per_word[words], starts, axis=0, dtype=np.int64) if len(starts) else per_word[:0]
-                said = ["".join([groups[i] for i in words[a:b].tolist()])[:-1] for a, b in zip(starts.tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [row["keys"].values, *map(pa.array, np.ascontiguousarray(totals.T)), pa.array(said, pa.string())],
-                    ["key", *MEASURES, "groups"],
-                )
+                yield _measured(known, {name: batch.column(name)[at] for name in batch.schema.names})
 
     return answered.mapInArrow(measure, f"key string, {', '.join(f'{m} long' for m in MEASURES)}, groups string")
 
