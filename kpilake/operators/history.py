@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpilake.functions import nfc, period_sort_key, source_basename
+from kpilake.functions import nfc, period_sort_key, record_checksum, source_basename
 from kpilake.operators.batches import consumed_batches
 from kpilake.operators.marts import filter_evaluated
-from kpilake.schema import FAIL, KEY, UNKNOWN_PERIOD
+from kpilake.schema import FAIL, KEY, SILVER_COLUMNS, UNKNOWN_PERIOD
 
 RESULT = ["target_text", "actual_text", "status"]
 # q, quy or quý, a quarter, perhaps nam or năm, and a year, parted by nothing or by spaces, '_', '-' or '.'.
@@ -65,6 +65,37 @@ def failure_streaks(silver: DataFrame) -> DataFrame:
     )
 
 
+def stated_quarter(file_name: Column) -> Column:
+    """The first quarter that a file name in NFC states, as Qn/yyyy; NULL if there is none."""
+    quarter, year = (F.regexp_extract(file_name, FILE_NAME_QUARTER, i) for i in (1, 2))
+    return F.when(year != "", F.concat(F.lit("Q"), quarter, F.lit("/"), year))
+
+
+def with_stated_periods(bronze: DataFrame) -> DataFrame:
+    """Bronze rows of unknown period with the quarter that their file's name states, and the checksum that goes with it.
+
+    ``repaired`` marks them. Rows whose file names none keep the unknown period.
+    """
+    stated = F.when(F.col("period") == UNKNOWN_PERIOD, stated_quarter(F.col("file_name")))
+    named = bronze.withColumn("file_name", nfc(source_basename("source_path"))).withColumn("stated", stated)
+    repaired = named.withColumn("period", F.coalesce("stated", "period")).withColumn("repaired", F.col("stated").isNotNull())
+    parts = ["source_path", "kpi_code", "period", "frequency", "target_text", "actual_text", "status"]
+    checksum = F.when(F.col("repaired"), record_checksum(*parts)).otherwise(F.col("checksum"))
+    return repaired.withColumn("checksum", checksum).select(*bronze.columns, "repaired")
+
+
+def results_taken_back(undone: DataFrame, silver: DataFrame) -> DataFrame:
+    """KPI results of ``undone`` that ``silver`` lacks (WITHDRAWN) or has with other values (RESTORED)."""
+    values = [c for c in SILVER_COLUMNS[:-2] if c not in KEY]
+    shown = ["source_file", "status", "actual_text", "actual_value"]
+    before = undone.select(*KEY, F.struct(*values).alias("undone"))
+    both = before.join(silver.select(*KEY, F.struct(*values).alias("now")), KEY, "left")
+    return both.where(~F.col("undone").eqNullSafe(F.col("now"))).select(
+        *KEY, F.when(F.col("now").isNull(), "WITHDRAWN").otherwise("RESTORED").alias("change"),
+        *[F.col(f"undone.{c}").alias(f"undone_{c}") for c in shown], *[F.col(f"now.{c}").alias(c) for c in shown],
+    )
+
+
 def missing_period_proposals(bronze: DataFrame, silver: DataFrame, log: DataFrame) -> DataFrame:
     """The quarter that the file name states, for each document of a batch that has rows of unknown period.
 
@@ -74,9 +105,7 @@ def missing_period_proposals(bronze: DataFrame, silver: DataFrame, log: DataFram
     document = ["batch_id", "source_path"]
     codes = bronze.where(F.col("period") == UNKNOWN_PERIOD).groupBy(*document, "kpi_code").agg(F.count(F.lit(1)).alias("n"))
     name = nfc(source_basename("source_path"))
-    quarter, year = (F.regexp_extract("file_name", FILE_NAME_QUARTER, i) for i in (1, 2))
-    proposed = F.when(year != "", F.concat(F.lit("Q"), quarter, F.lit("/"), year))
-    codes = codes.withColumn("file_name", name).withColumn("proposed_period", proposed)
+    codes = codes.withColumn("file_name", name).withColumn("proposed_period", stated_quarter(F.col("file_name")))
     held = silver.select("kpi_code", F.col("period").alias("proposed_period"), F.lit(1).alias("held")).distinct()
     documents = codes.join(held, ["kpi_code", "proposed_period"], "left").groupBy(*document, "proposed_period").agg(
         F.sum("n").alias("rows"), F.count("held").alias("overwrites")

@@ -117,6 +117,27 @@ def silver_rules(df: DataFrame, table_name: str = "silver_kpis") -> DataFrame:
     return rows.orderBy(rank[F.col("rule")]).select(*QUALITY_SCHEMA.fieldNames())
 
 
+def silver_faults(df: DataFrame) -> DataFrame:
+    """Each row of ``df`` once per Silver rule that it breaks, with the rule's name in ``rule``.
+
+    Of rows that share a checksum or a key, all are listed. As in the gate, NULLs count as equal.
+    """
+    marked = df
+    for rule, columns in (("unique_checksum", ["checksum"]), ("unique_key", KEY)):
+        shared = df.groupBy(*[F.col(c).alias(f"{rule}_{c}") for c in columns]).count().where("count > 1")
+        shared = shared.withColumnRenamed("count", rule)
+        same = [F.col(c).eqNullSafe(F.col(f"{rule}_{c}")) for c in columns]
+        marked = marked.join(shared, same, "left").select(*marked.columns, rule)
+    broken = {
+        "not_null": F.col("kpi_code").isNull() | F.col("status").isNull(),
+        "unique_checksum": F.col("unique_checksum").isNotNull(),
+        "unique_key": F.col("unique_key").isNotNull(),
+        "known_period": F.col("period") == UNKNOWN_PERIOD,
+    }
+    rules = F.array_compact(F.array(*[F.when(fault, rule) for rule, fault in broken.items()]))
+    return marked.select(F.explode(rules).alias("rule"), *df.columns)
+
+
 def gold_rules(summary: DataFrame, detail: DataFrame) -> DataFrame:
     """Gold gate: non_empty and completion_range on the summary, non_empty on the detail."""
     return (

@@ -20,9 +20,12 @@ def _newest_first(df: DataFrame) -> F.Column:
     return F.struct(F.col("batch_id"), F.col("source_path"), -F.col("row_pos"))
 
 
-def dedup_latest(bronze: DataFrame) -> DataFrame:
-    """One Bronze row per (kpi_code, period): the newest submission; a doubled code keeps its first row."""
-    cols = [c for c in BRONZE_COLUMNS if c in bronze.columns]
+def dedup_latest(bronze: DataFrame, *others: str) -> DataFrame:
+    """One Bronze row per (kpi_code, period): the newest submission; a doubled code keeps its first row.
+
+    ``others`` names columns to keep besides those of Bronze.
+    """
+    cols = [*[c for c in BRONZE_COLUMNS if c in bronze.columns], *others]
     winner = F.max_by(F.struct(*[F.col(c) for c in cols]), _newest_first(bronze))
     return bronze.groupBy(*KEY).agg(winner.alias("w")).select(*[F.col(f"w.{c}").alias(c) for c in cols])
 

@@ -53,7 +53,8 @@ def _ledger(spark: SparkSession, root: str, out: str) -> DataFrame:
     return ledger.unionByName(read_written(spark, f"{out}/ingest_ledger", ledger.schema))
 
 
-def _bronze(spark: SparkSession, root: str, out: str) -> DataFrame:
+def all_bronze(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The Bronze batches of ``root`` and those that jobs have written below ``out``."""
     return read_bronze(spark, root).unionByName(read_written(spark, f"{out}/bronze/bronze_kpis", BRONZE_SCHEMA))
 
 
@@ -64,7 +65,7 @@ def ingest_step(
     """(status, rows, detail, batch_id) of the Bronze run; FAILED when documents were pending but none gave a row."""
     files = files if files is not None else read_table(spark, root, "report_files")
     ledger = _ledger(spark, root, out)
-    batch_id = batch_id if batch_id is not None else I.next_batch_id(ledger, _bronze(spark, root, out))
+    batch_id = batch_id if batch_id is not None else I.next_batch_id(ledger, all_bronze(spark, root, out))
     batch = I.documents_to_bronze(files, ledger, batch_id, answers=answers)
     I.append_batch(batch, f"{out}/bronze/bronze_kpis", f"{out}/ingest_ledger")
     written = read_written(spark, f"{out}/ingest_ledger", ledger.schema).where(F.col("batch_id") == batch_id)
@@ -99,9 +100,11 @@ def write_counted(df: DataFrame, folder: str, *partition_by: str) -> int:
     return counted.get["rows"]
 
 
-def write_discards(pending: DataFrame, out: str, run_ts: datetime, run_id: str) -> DataFrame:
+def write_discards(
+    pending: DataFrame, out: str, run_ts: datetime, run_id: str, winners: DataFrame | None = None
+) -> DataFrame:
     """Write the pending rows that lose the dedup to the run's audit folder, if there are any, and read them back."""
-    losers = S.dedup_discarded(pending).select(
+    losers = S.dedup_discarded(pending, winners).select(
         *SILVER_COLUMNS[:-2], F.lit(run_ts).cast("timestamp").alias("ingested_at"), F.lit(run_id).alias("run_id"), *ORDERING
     )
     folder = f"{out}/silver/discarded/run={run_id}"
@@ -110,29 +113,16 @@ def write_discards(pending: DataFrame, out: str, run_ts: datetime, run_id: str)
     return read_written(losers.sparkSession, folder, losers.schema)
 
 
-def silver_step(
-    spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str, exclude: Sequence[int] = ()
-) -> tuple[str, int, str, DataFrame]:
-    """(status, rows written, detail, merged Silver) of a Silver run over the pending Bronze batches of ``root`` and ``out``.
+def stage_silver(
+    spark: SparkSession, root: str, out: str, winners: DataFrame, run_ts: datetime, run_id: str
+) -> tuple[int, DataFrame]:
+    """Write the periods that a run touches under its id, hidden from main: the rows written and the merged Silver.
 
-    The periods that the run touches are staged under its id, hidden from main, and the gate reads what was
-    written. A refusal raises DataQualityError: main stays as it was and the batches stay pending, so that a later
-    run can name the blocking ones in ``exclude``.
+    ``winners`` holds one Bronze row per (kpi_code, period). It is read twice, so it should be checkpointed.
     """
-    log = read_log(spark, root, out)
-    bronze = _bronze(spark, root, out)
-    if exclude:
-        bronze = bronze.where(~F.col("batch_id").isin(*exclude))
-    silver = current_silver(spark, root, out)
-    pending_ids = sorted(r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect())
-    if not pending_ids:
-        return "SKIPPED", 0, "no pending Bronze batch", silver
-    pending = B.pending_rows(bronze, log)
-    write_discards(pending, out, run_ts, run_id)
-
-    # Every key keeps one row, so the periods of the pending rows are those of the winners.
-    touched = pending.select("period").distinct()
-    staged, _, _ = S.merge_pending(silver.join(touched, "period", "left_semi"), pending, run_ts, run_id)
+    log, silver = read_log(spark, root, out), current_silver(spark, root, out)
+    touched = winners.select("period").distinct()
+    staged = S.upsert_by_key(silver.join(touched, "period", "left_semi"), S.stamp_run(winners, run_ts, run_id))
     folder = f"{out}/silver/silver_kpis/run={run_id}"
     rows = write_counted(staged, folder, "period")
     staged = read_written(spark, folder, staged.schema)
@@ -145,11 +135,47 @@ def silver_step(
         ),
         f"{out}/publish_log",
     )
-    merged = silver.join(periods, "period", "left_anti").select(*SILVER_COLUMNS).unionByName(staged)
+    return rows, silver.join(periods, "period", "left_anti").select(*SILVER_COLUMNS).unionByName(staged)
+
+
+def merge_winners(
+    spark: SparkSession, root: str, out: str, winners: DataFrame, batches: list[int], run_ts: datetime, run_id: str
+) -> tuple[int, DataFrame]:
+    """Stage ``winners``, gate the merged Silver as it was written and publish it, which retires ``batches``.
+
+    A refusal raises DataQualityError: main stays as it was and the batches stay pending.
+    """
+    rows, merged = stage_silver(spark, root, out, winners, run_ts, run_id)
     Q.enforce(Q.silver_rules(merged), "silver gate")
     log = read_log(spark, root, out)
-    _publish(C.publish_run(log, run_id, True, consumed=pending_ids, commit_time=run_ts), root, out)
-    return "SUCCESS", rows, f"batches={pending_ids}", merged
+    _publish(C.publish_run(log, run_id, True, consumed=batches, commit_time=run_ts), root, out)
+    return rows, merged
+
+
+def pending_input(spark: SparkSession, root: str, out: str, exclude: Sequence[int] = ()) -> tuple[DataFrame, list[int]]:
+    """The rows and the ids of the Bronze batches that the next Silver run reads."""
+    log, bronze = read_log(spark, root, out), all_bronze(spark, root, out)
+    if exclude:
+        bronze = bronze.where(~F.col("batch_id").isin(*exclude))
+    batches = sorted(r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect())
+    return B.pending_rows(bronze, log), batches
+
+
+def silver_step(
+    spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str, exclude: Sequence[int] = ()
+) -> tuple[str, int, str, DataFrame]:
+    """(status, rows written, detail, merged Silver) of a Silver run over the pending Bronze batches of ``root`` and ``out``.
+
+    After a refusal, which raises DataQualityError, a later run can name the blocking batches in ``exclude``.
+    """
+    pending, batches = pending_input(spark, root, out, exclude)
+    if not batches:
+        return "SKIPPED", 0, "no pending Bronze batch", current_silver(spark, root, out)
+    work_dir(spark)
+    winners = S.dedup_latest(pending).checkpoint()
+    write_discards(pending, out, run_ts, run_id, winners)
+    rows, merged = merge_winners(spark, root, out, winners, batches, run_ts, run_id)
+    return "SUCCESS", rows, f"batches={batches}", merged
 
 
 def publish_marts(spark: SparkSession, root: str, out: str, run_ts: datetime, run_id: str) -> None:
