@@ -3,7 +3,8 @@
 - ``scan_documents`` / ``route_by_extension``: listing rules as Column expressions.
 - ``docx_text``: the one per-file step Spark cannot express (unzip, parse WordprocessingML). It runs
   in ``mapInPandas`` with the standard library only, one file at a time inside Arrow batches that the
-  session bounds by bytes. It emits the plain text and the table rows of each document.
+  session bounds by bytes. It emits the plain text and the table rows of each document, a few documents
+  at a time.
 - ``extract_table_rows`` / ``table_replies``: the offline default extractor, written as Spark
   expressions over the exploded table rows (header filtering, cell repair); each document is
   parsed once and its reply regrouped from its own rows.
@@ -67,6 +68,9 @@ TABLE_CELLS = {
     "corrective_action": 8,
 }
 
+# About how many bytes of results a Python worker gathers before it hands them on.
+PIECE_BYTES = 4 << 20
+
 # Errors that mean the extraction service asked us to slow down.
 QUOTA_MARKERS = ("429", "RESOURCE_EXHAUSTED", "quota")
 
@@ -134,18 +138,32 @@ def parse_docx(content: bytes | None) -> tuple[str | None, bool, str | None, lis
     return text, True, None, rows
 
 
+def _room(value: object) -> int:
+    """About how many bytes a text, a number or nested lists of them take in Python."""
+    if isinstance(value, list):
+        return 64 + sum(map(_room, value))
+    return 64 + (len(value) if isinstance(value, str) else 0)
+
+
+def in_pieces(results: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Results per document as data frames of bounded size.
+
+    Parsed documents take many times the room of their zipped files, so those of a whole batch aren't held together.
+    """
+    held, room = [], 0
+    for result in results:
+        held.append(result)
+        room += sum(map(_room, result))
+        if room >= PIECE_BYTES:
+            yield pd.DataFrame(held, columns=columns)
+            held, room = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
 def _docx_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = [parse_docx(c) for c in batch["content"]]
-        yield pd.DataFrame(
-            {
-                "path": batch["path"],
-                "text": [o[0] for o in out],
-                "ok": [o[1] for o in out],
-                "error": [o[2] for o in out],
-                "table_rows": [o[3] for o in out],
-            }
-        )
+    parsed = ((path, *parse_docx(content)) for batch in batches for path, content in zip(batch["path"], batch["content"]))
+    return in_pieces(parsed, DOCX_SCHEMA.fieldNames())
 
 
 def docx_documents(files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 import zipfile
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from conftest import duck, rows
 from pyspark.sql import functions as F
@@ -256,6 +257,30 @@ def test_extract_with_retry_runs_a_client_per_partition(spark):
     }
 
 
+def test_parsed_documents_of_a_batch_are_not_held_together():
+    large = make_docx(["long " * 1_000_000], [["VP-MT01", "x"]])
+    batch = pd.DataFrame({"path": ["a.docx", "b.docx", "c.docx", "d.docx"], "content": [large, large, REPORT, b"no archive"]})
+    frames = list(X._docx_batches(iter([batch])))
+    assert [list(f["path"]) for f in frames] == [["a.docx"], ["b.docx"], ["c.docx", "d.docx"]]
+    assert [tuple(r) for f in frames for r in f[["text", "ok", "error", "table_rows"]].itertuples(index=False)] == [
+        X.parse_docx(c) for c in batch["content"]
+    ]
+
+
+def test_replies_are_handed_on_before_all_documents_are_asked_for():
+    asked = []
+
+    def answers():
+        for n in range(5):
+            asked.append(n)
+            yield f"{n}.docx", "[]" * 1_500_000, 1, None
+
+    columns = X.REPLY_SCHEMA.fieldNames()
+    frames = X.in_pieces(answers(), columns)
+    assert list(next(frames)["source_path"]) == ["0.docx", "1.docx"] and asked == [0, 1]
+    assert [list(f["source_path"]) for f in frames] == [["2.docx", "3.docx"], ["4.docx"]]
+
+
 def test_both_offline_extractors_give_the_same_records(spark, data_dir):
     def records(replies):
         return {r.source_path: r.response and json.loads(r.response) for r in replies.collect()}
