@@ -339,10 +339,9 @@ def extract_with_retry(
 
     more = ["micros", "length"] if with_version else []
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answers(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         extract = extractor_factory()
         for batch in batches:
-            out = []
             for rec in batch.to_dict("records"):
                 doc = {
                     "path": rec["path"],
@@ -351,10 +350,12 @@ def extract_with_retry(
                     "text": parse_docx(rec["content"])[0] if rec["extension"] == ".docx" else None,
                 }
                 reply, attempts, error = call_with_retry(lambda: extract(doc), max_attempts, waits)
-                out.append((rec["path"], reply, attempts, error, *[rec[c] for c in more]))
+                yield rec["path"], reply, attempts, error, *[rec[c] for c in more]
                 if pause_after_document:
                     time.sleep(pause_after_document)
-            yield pd.DataFrame(out, columns=[*REPLY_SCHEMA.fieldNames(), *more])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return in_pieces(answers(batches), [*REPLY_SCHEMA.fieldNames(), *more])
 
     if not with_version:
         return docs.mapInPandas(run, REPLY_SCHEMA)
