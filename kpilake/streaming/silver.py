@@ -66,14 +66,18 @@ def merged_silver(silver: DataFrame, out: str, with_batch: int | None = None) ->
     passed = read_written(spark, f"{out}/published", MARK_SCHEMA).select("batch_id")
     if with_batch is not None:
         passed = passed.unionByName(spark.createDataFrame([(with_batch,)], "batch_id long"))
-    return upsert_by_key(silver, newest_versions(changes.join(passed, "batch_id", "left_semi")))
+    # A key has one version per micro-batch at most. Dealt out by key first, a task sorts its share and not a whole file.
+    visible = changes.join(passed, "batch_id", "left_semi").repartition(*KEY)
+    return upsert_by_key(silver, newest_versions(visible))
 
 
 def apply_messages(silver: DataFrame, out: str):
     """The ``foreachBatch`` body. A batch that the Silver gate refuses stops the stream and stays unseen."""
 
     def apply(messages: DataFrame, batch_id: int) -> None:
-        parsed = EV.parse_messages(messages).persist()
+        # Taking the newest versions sorts whole messages. Dealt out by their ids, a task has a bounded share of them, however
+        # large the files are and however many messages one key has.
+        parsed = EV.parse_messages(messages.repartition("partition", "offset")).persist()
         try:
             EV.overwrite_partition(quarantined(parsed, batch_id), f"{out}/quarantine")
             EV.overwrite_partition(silver_changes(parsed, batch_id), f"{out}/changes")

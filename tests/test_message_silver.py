@@ -68,6 +68,19 @@ def test_order_and_splits_do_not_matter(spark, silver, tmp_path, parts):
     assert rows(again) == rows(found)
 
 
+def test_messages_are_dealt_out_before_they_are_sorted(spark, silver, tmp_path, monkeypatch):
+    plans, parse = [], EV.parse_messages
+
+    def seen(messages):
+        plans.append(messages._jdf.queryExecution().optimizedPlan().toString())
+        return parse(messages)
+
+    monkeypatch.setattr(EV, "parse_messages", seen)
+    SS.apply_messages(silver, str(tmp_path))(spark.createDataFrame(made_up_messages(), EV.EVENT_SCHEMA), 0)
+    plans.append(SS.merged_silver(silver, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString())
+    assert "RepartitionByExpression [partition#" in plans[0] and "RepartitionByExpression [kpi_code#" in plans[1]
+
+
 def test_refused_batches_stay_unseen(spark, silver, tmp_path):
     twice = silver.unionByName(silver)  # breaks the unique key, so the gate refuses
     spark.createDataFrame(made_up_messages(), EV.EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox")
