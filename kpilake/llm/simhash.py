@@ -25,6 +25,7 @@ from kpilake.llm.components import connected_components
 from kpilake.llm.shared import stored, whole_text
 
 SHINGLES_AT_ONCE = 1 << 16
+COMPARED_AT_ONCE = 1 << 17  # pairs of fingerprints, a megabyte
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -74,10 +75,12 @@ def covering_masks(radius: int, within: int = (1 << 64) - 1) -> list[int]:
 
 def _group_links(prints: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Members of one bucket joined to the smallest id they are connected to inside the bucket."""
-    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= radius
+    step = max(1, COMPARED_AT_ONCE // len(ids))
+    parts = [slice(at, at + step) for at in range(0, len(ids), step)]
+    near = [np.bitwise_count(prints[part, None] ^ prints[None, :]) <= radius for part in parts]
     label = ids
     while True:
-        lower = np.where(near, label[None, :], np.iinfo(np.int64).max).min(axis=1)
+        lower = np.concatenate([np.where(n, label[None, :], np.iinfo(np.int64).max).min(axis=1) for n in near])
         if (lower == label).all():
             break
         label = lower

@@ -120,12 +120,12 @@ def _encoded(tokenizer, text: str) -> bytes:
 
 
 @lru_cache(maxsize=4)
-def text_encoder(path: str, by_word: bool = False, remembered: int = 1_000_000) -> Callable[[str], bytes]:
+def text_encoder(path: str, by_word: bool = False, remembered: int = 1 << 18) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian 32-bit integers, by the tokenizer file at ``path``.
 
     ``by_word`` is for tokenizers that drop white space and letter case and part letters from punctuation: each
-    distinct word is then encoded once and remembered, up to ``remembered`` words (some 200 MB); words met later, the
-    rare ones, are encoded anew each time. The result is the same, many times faster.
+    distinct word is then encoded once and remembered, up to ``remembered`` words (some 50 MB, held as long as the
+    Python worker lives); words met later, the rare ones, are encoded anew each time. The result is the same, many times faster.
     """
     from tokenizers import Tokenizer
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import sys
+import tracemalloc
 import zlib
 from pathlib import Path
 
@@ -273,3 +274,13 @@ def test_pages_that_are_missing(spark):
     pages = spark.createDataFrame([(1, "<p>x</p>", "old")], "page_id long, html string, text string")
     assert html_text.extract_main_text(pages.limit(0)).collect() == []
     assert html_text.extract_main_text(pages.unionByName(pages)).select("text").collect() == [("x",), ("x",)]
+
+
+def test_a_large_bucket_is_compared_in_parts():
+    rng = np.random.default_rng(0)
+    prints = rng.integers(0, 1 << 63, dtype=np.uint64) ^ (np.uint64(1) << rng.integers(0, 64, 2000, dtype=np.uint64))
+    tracemalloc.start()
+    joined, label = simhash._group_links(prints, np.arange(2000), 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert joined.tolist() == list(range(1, 2000)) and not label.any() and peak < 16e6
