@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpilake.functions import clean_code, nfc
 from kpilake.operators import quality as Q
 from kpilake.operators.silver import upsert_by_key
 from kpilake.schema import KEY, SILVER_COLUMNS, SILVER_SCHEMA, UNKNOWN_PERIOD
@@ -36,17 +37,21 @@ CHANGE_SCHEMA = T.StructType([
 MARK_SCHEMA = T.StructType([T.StructField("passed", T.BooleanType()), T.StructField("batch_id", T.LongType())])
 
 
-def newest_versions(changes: DataFrame) -> DataFrame:
-    """The greatest version of each (kpi_code, period), all columns."""
+def newest_versions(changes: DataFrame, code: Column | str = "kpi_code") -> DataFrame:
+    """The greatest version of each KPI and period, all columns. ``code`` tells the KPIs apart."""
     newest = F.max_by(F.struct(*changes.columns), F.struct(*VERSION))
-    return changes.groupBy(*KEY).agg(newest.alias("newest")).select("newest.*")
+    return changes.groupBy(code, "period").agg(newest.alias("newest")).select("newest.*")
 
 
 def silver_changes(parsed: DataFrame, batch_id: int) -> DataFrame:
-    """The versions in a micro-batch of parsed messages: Silver rows stamped with their event time, one per key."""
-    rows = EV.message_rows(EV.message_records(parsed), batch_id).where(F.col("period") != UNKNOWN_PERIOD)
-    stamped = rows.withColumn("ingested_at", F.col("event_time")).withColumn("run_id", F.lit(RUN_ID))
-    return newest_versions(stamped.select(*CHANGE_SCHEMA.fieldNames()))
+    """The versions in a micro-batch of parsed messages: Silver rows stamped with their event time, one per key.
+
+    Only the code is cleaned to tell which message is the newest of its key; the older ones are dropped as they came.
+    """
+    named = EV.message_records(parsed).where(F.col("period") != UNKNOWN_PERIOD)
+    newest = newest_versions(named.withColumn("ingested_at", F.col("event_time")), clean_code(nfc("kpi_code")))
+    rows = EV.message_rows(newest, batch_id).withColumn("ingested_at", F.col("event_time"))
+    return rows.withColumn("run_id", F.lit(RUN_ID)).select(*CHANGE_SCHEMA.fieldNames())
 
 
 def quarantined(parsed: DataFrame, batch_id: int) -> DataFrame:
@@ -64,10 +69,12 @@ def merged_silver(silver: DataFrame, out: str, with_batch: int | None = None) ->
     spark = silver.sparkSession
     changes = read_written(spark, f"{out}/changes", CHANGE_SCHEMA)
     passed = read_written(spark, f"{out}/published", MARK_SCHEMA).select("batch_id")
+    visible = changes.join(passed, "batch_id", "left_semi")
     if with_batch is not None:
-        passed = passed.unionByName(spark.createDataFrame([(with_batch,)], "batch_id long"))
+        own = F.col("batch_id") == with_batch
+        visible = visible.where(~own).unionByName(changes.where(own))
     # A key has one version per micro-batch at most. Dealt out by key first, a task sorts its share and not a whole file.
-    visible = changes.join(passed, "batch_id", "left_semi").repartition(*KEY)
+    visible = visible.repartition(*KEY)
     return upsert_by_key(silver, newest_versions(visible))
 
 

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from conftest import rows
+from pyspark.sql import functions as F
 
 from kpilake.operators.quality import DataQualityError
 from kpilake.plans import streams
@@ -81,6 +82,44 @@ def test_messages_are_dealt_out_before_they_are_sorted(spark, silver, tmp_path,
     assert "RepartitionByExpression [partition#" in plans[0] and "RepartitionByExpression [kpi_code#" in plans[1]
 
 
+def test_only_the_newest_message_of_a_key_is_cleaned(spark, monkeypatch):
+    # Made-up messages: the same code in other letters, spaces and Unicode forms, replays, and some without a time.
+    codes = ["\u0110\u1ea0-mt1", "  \u0111a\u0323-MT1\t", "\u0110A\u0323-Mt1", "kt-mt2", "KT-MT2 ", None, "kt-2"]
+    sent = [
+        ("t", 0, n, None, json.dumps({"kpi_code": code, "period": "q1/2026", "actual_text": str(n)}), at)
+        for n, (code, at) in enumerate(zip(codes, [START, START + timedelta(hours=1), None, None, None, START, START], strict=True))
+    ]
+    cleaned, clean = [], EV.message_rows
+
+    def seen(records, batch_id):
+        cleaned.append(records.count())
+        return clean(records, batch_id)
+
+    monkeypatch.setattr(EV, "message_rows", seen)
+    found = SS.silver_changes(EV.parse_messages(spark.createDataFrame(sent * 2, EV.EVENT_SCHEMA)), 7).collect()
+    assert cleaned == [2]
+    assert {(r.kpi_code, r.period, r.actual_text, r.ingested_at, r.offset, r.batch_id) for r in found} == {
+        ("\u0110\u1ea0-MT1", "Q1/2026", "1", START + timedelta(hours=1), 1, 7), ("KT-MT2", "Q1/2026", "4", None, 4, 7),
+    }
+    assert len(found) == 2
+
+
+def test_the_gate_reads_published_batches_and_its_own(spark, silver, tmp_path):
+    parsed = EV.parse_messages(spark.createDataFrame(made_up_messages(), EV.EVENT_SCHEMA))
+    for batch in range(3):
+        part = parsed.where(F.col("partition") == batch)
+        EV.overwrite_partition(SS.silver_changes(part, batch), f"{tmp_path}/changes")
+    EV.overwrite_partition(spark.createDataFrame([(True, 0)], SS.MARK_SCHEMA), f"{tmp_path}/published")
+
+    def merged(*batches):
+        return {("KT-MT01", "Q1/2026"): "old"} | expected([m for m in made_up_messages() if m[1] in batches])
+
+    for with_batch, batches in ((None, [0]), (0, [0]), (2, [0, 2])):
+        found = SS.merged_silver(silver, str(tmp_path), with_batch).collect()
+        want = {("VP-MT00", "Q1/2026"): "old"} | merged(*batches)
+        assert {(r.kpi_code, r.period): r.actual_text for r in found} == want and len(found) == len(want)
+
+
 def test_refused_batches_stay_unseen(spark, silver, tmp_path):
     twice = silver.unionByName(silver)  # breaks the unique key, so the gate refuses
     spark.createDataFrame(made_up_messages(), EV.EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox")

@@ -33,6 +33,14 @@ def test_each_rule_counts_its_violations(silver):
     assert _found(quality.check_non_empty(silver.limit(0), "t")) == [("non_empty", 1, False)]
 
 
+def test_the_silver_gate_reads_its_table_once(silver, tmp_path):
+    silver.write.parquet(f"{tmp_path}/silver")
+    report = quality.silver_rules(silver.sparkSession.read.parquet(f"{tmp_path}/silver"))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert _found(report) == _found(quality.silver_rules(silver))
+    assert _found(quality.silver_rules(silver.limit(0)))[0] == ("non_empty", 1, False)
+
+
 def test_gold_gate_refuses_impossible_rates(spark):
     summary = spark.createDataFrame([(100.0,), (0.0,), (None,), (100.5,), (-1.0,)], "completion_pct double")
     report = quality.gold_rules(summary, summary)
