records_to_bronze: read and deduplicate records once for the period vote

Symptom: Records were read, deduplicated and shuffled as whole rows twice, once to be cleaned and once to vote on each document's period.
Evidence: Of 555 MB of shuffle written for 1,612,958 records, two equal shuffles of whole rows took 183 MB each. They differed only in a NULL filter that Spark adds for the join.
Fix: Join the votes with NULLs compared as equal, so that no filter is added and Spark uses one shuffle for both. Records without a document still take no vote.
Effect: at 1 GB of input CPU 1526 -> 1482 s, shuffle 6.39 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.17 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9284 -> 7532 s, shuffle 35.95 -> 25.78 GB, spill 15.38 -> 7.69 GB, read 2.06 -> 1.03 GB, longest task 92 -> 94 s, peak JVM execution memory of a task 1577 -> 1192 MB; with hot keys, at 1 GB of input CPU 1597 -> 1399 s, shuffle 6.35 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.17 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -108,9 +108,16 @@ def period_conflicts(raw: DataFrame) -> DataFrame:
 
 
 def _with_document_period(kept: DataFrame) -> DataFrame:
-    votes = document_votes(kept).select(*DOCUMENT, F.col("best.vote").alias("voted"))
-    return kept.join(votes, on=DOCUMENT, how="left").withColumn(
-        "doc_period", F.coalesce(F.col("voted"), F.lit(UNKNOWN_PERIOD))
+    """``kept`` with the voted period of each record's document in ``doc_period``.
+
+    NULLs are compared as equal, though a record without a document takes no vote. A plain equality would have Spark filter
+    NULLs from the votes' side only; without that filter both sides are alike, and records are read and deduplicated once.
+    """
+    votes = document_votes(kept).select(F.col("best.vote").alias("voted"), *[F.col(c).alias(f"voting_{c}") for c in DOCUMENT])
+    same_document = [F.col(c).eqNullSafe(F.col(f"voting_{c}")) for c in DOCUMENT]
+    voted = F.when(F.col("batch_id").isNotNull() & F.col("source_path").isNotNull(), F.col("voted"))
+    return kept.join(votes, same_document, "left").select(
+        *kept.columns, F.coalesce(voted, F.lit(UNKNOWN_PERIOD)).alias("doc_period")
     )
 
 
@@ -160,6 +167,6 @@ def records_to_bronze(raw: DataFrame) -> DataFrame:
     kept = kept_records(raw)
     with_period = _with_document_period(kept)
     normalized = normalize_records(
-        with_period.drop("period", "vote", "voted").withColumnRenamed("doc_period", "period")
+        with_period.drop("period", "vote").withColumnRenamed("doc_period", "period")
     )
     return bronze_rows(normalized)

@@ -38,6 +38,33 @@ def test_vote_examples(spark):
     assert bronze["e"] == "UNKNOWN_KY" and bronze["a"] == "Q1/2026"
 
 
+def test_records_are_deduplicated_once(spark, sf001):
+    bronze = records.bronze_from_records(spark, sf001)
+    bronze.collect()
+    plan = bronze._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
+def test_records_without_a_document_take_no_vote(spark):
+    # Made-up records: some without a batch, path or position, and some that come twice.
+    found = [
+        (1, "k/a", 0, "Q1/2026"), (1, "k/a", 0, "Q1/2026"), (1, "k/a", 0, "Q2/2026"), (1, "k/a", None, "Q2/2026"), (1, "k/a", None, None),
+        (1, None, 0, "Q1/2026"), (1, None, 0, "Q1/2026"), (None, "k/a", 0, "Q1/2026"), (None, None, None, "Q3/2026"), (0, "", 0, "Q4/2026"),
+    ]
+    df = spark.createDataFrame(
+        [(b, s, pos, "VP-MT01", p, *[None] * 7) for b, s, pos, p in found],
+        "batch_id long, source_path string, row_pos long, kpi_code string, period string, objective string, frequency string,"
+        " target_text string, actual_text string, status string, cause string, corrective_action string",
+    )
+    got = rows(R.records_to_bronze(df).select("batch_id", "source_path", "row_pos", "period"))
+    unknown = "UNKNOWN_KY"
+    want = [
+        (0, "", 0, "Q4/2026"), *[(1, "k/a", 0, "Q2/2026")] * 2, *[(1, "k/a", None, "Q2/2026")] * 2, (1, None, 0, unknown),
+        (None, "k/a", 0, unknown), (None, None, None, unknown),
+    ]
+    assert got == want
+
+
 def test_dedup_matches_sql_and_partitions_input(spark, sf001):
     got = rows(silver.winners(spark, sf001).select(*BRONZE_COLUMNS))
     assert got == duck(silver.LATEST_PER_KEY_SQL, sf001, ["bronze_kpis"])
