@@ -8,6 +8,8 @@ broadcasts it while it is small. When Bronze is stored partitioned by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,14 @@ def pending_batches(bronze: DataFrame, publish_log: DataFrame) -> DataFrame:
     return counts.join(consumed_batches(publish_log), "batch_id", "left_anti")
 
 
-def pending_rows(bronze: DataFrame, publish_log: DataFrame) -> DataFrame:
-    """Every Bronze row of a pending batch, columns unchanged."""
+def pending_rows(bronze: DataFrame, publish_log: DataFrame, batches: Sequence[int] | None = None) -> DataFrame:
+    """Every Bronze row of a pending batch, columns unchanged.
+
+    ``batches`` are the ids from ``pending_batches``, if the caller has them: then only those rows leave the scan, and
+    the history that was consumed long ago isn't shuffled to be joined with the log.
+    """
+    if batches is not None:
+        return bronze.filter(F.col("batch_id").isin(*batches))
     consumed = consumed_batches(publish_log)
     return bronze.join(consumed, "batch_id", "left_anti").select(*bronze.columns)
 

@@ -113,6 +113,11 @@ def write_discards(
     return read_written(losers.sparkSession, folder, losers.schema)
 
 
+def periods_of(df: DataFrame) -> DataFrame:
+    """The periods in ``df``. They are quarters, each with a folder in Silver: few enough to broadcast, however many rows there are."""
+    return F.broadcast(df.select("period").distinct())
+
+
 def stage_silver(
     spark: SparkSession, root: str, out: str, winners: DataFrame, run_ts: datetime, run_id: str
 ) -> tuple[int, DataFrame]:
@@ -121,12 +126,11 @@ def stage_silver(
     ``winners`` holds one Bronze row per (kpi_code, period). It is read twice, so it should be checkpointed.
     """
     log, silver = read_log(spark, root, out), current_silver(spark, root, out)
-    touched = winners.select("period").distinct()
-    staged = S.upsert_by_key(silver.join(touched, "period", "left_semi"), S.stamp_run(winners, run_ts, run_id))
+    staged = S.upsert_by_key(silver.join(periods_of(winners), "period", "left_semi"), S.stamp_run(winners, run_ts, run_id))
     folder = f"{out}/silver/silver_kpis/run={run_id}"
     rows = write_counted(staged, folder, "period")
     staged = read_written(spark, folder, staged.schema)
-    periods = staged.select("period").distinct()
+    periods = periods_of(staged)
     items = periods.select(F.lit("silver_kpis").alias("table_name"), "period", F.lit(run_id).alias("run_id"))
     C.append_commit(
         C.commit_rows(
@@ -158,7 +162,7 @@ def pending_input(spark: SparkSession, root: str, out: str, exclude: Sequence[in
     if exclude:
         bronze = bronze.where(~F.col("batch_id").isin(*exclude))
     batches = sorted(r.batch_id for r in B.pending_batches(bronze, log).select("batch_id").collect())
-    return B.pending_rows(bronze, log), batches
+    return B.pending_rows(bronze, log, batches), batches
 
 
 def silver_step(
@@ -226,8 +230,7 @@ def current_silver(spark: SparkSession, root: str, out: str) -> DataFrame:
     base = read_silver_table(spark, root).select(*SILVER_COLUMNS)
     items = C.ref_state(read_log(spark, root, out), C.MAIN).filter(F.col("table_name") == "silver_kpis")
     live = published_silver(spark, out, items)
-    replaced = live.select("period").distinct()
-    return base.join(replaced, "period", "left_anti").unionByName(live).select(*SILVER_COLUMNS)
+    return base.join(periods_of(live), "period", "left_anti").unionByName(live).select(*SILVER_COLUMNS)
 
 
 def refresh_all_layers(
