refresh_outputs: take a batch's outcomes from the Bronze rows it wrote

Symptom: Extracted replies were parsed, deduplicated and shuffled as whole rows twice, once for Bronze and once only to count each document's rows.
Evidence: On 0.004 GB, two equal shuffles of all 11,324 records wrote 1.1 MB each, of 11.4 MB in all, and the second pass spent 2.5 CPU seconds on parsing.
Fix: Count the rows in the Bronze partition just written, which reads two columns. A run that gives no rows still counts none, whatever an earlier attempt has left there.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1216 -> 1005 s, shuffle 4.00 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.77 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 571 -> 153 MB; at 6 GB of input CPU 4772 -> 3822 s, shuffle 23.81 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 4.06 GB, longest task 135 -> 148 s, peak JVM execution memory of a task 3390 -> 521 MB; with hot keys, at 1 GB of input CPU 1696 -> 1081 s, shuffle 4.03 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.77 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 571 -> 153 MB.

@@ -8,14 +8,17 @@ is picked up again and a failed one is retried by the next run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kpilake.operators import extract as X
 from kpilake.operators.records import records_to_bronze
+from kpilake.schema import BRONZE_SCHEMA
 from kpilake.session import work_dir
+from kpilake.sources.tables import read_written
 
 VERSION = X.FILE_VERSION
 DOCUMENT = ["batch_id", "source_path"]
@@ -36,10 +39,14 @@ class IngestError(RuntimeError):
 
 
 class BronzeBatch(NamedTuple):
-    """Bronze rows of a run and the per-document outcome list that goes to the ledger."""
+    """Bronze rows of a run and the per-document outcome list that goes to the ledger.
+
+    ``outcomes_of`` gives the same list from Bronze rows that are stored already, if the list is taken from them.
+    """
 
     bronze: DataFrame
     outcomes: DataFrame
+    outcomes_of: Callable[[DataFrame], DataFrame] | None = None
 
 
 def ingested_versions(ledger: DataFrame) -> DataFrame:
@@ -121,27 +128,30 @@ def documents_to_bronze(
     docs = pending.select(
         F.col("path").alias("source_path"), "modification_time", "length", "extension"
     )
-    outcomes = (
-        docs.join(replies.drop("batch_id"), "source_path", "left")
-        .join(_kept_rows(bronze).drop("batch_id"), "source_path", "left")
-        .select(
-            "source_path",
-            "modification_time",
-            "length",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.when(~F.coalesce(F.col("extension").isin(*X.SUPPORTED_EXTENSIONS), F.lit(False)), "UNSUPPORTED")
-            .when(F.col("row_count") > 0, "SUCCESS")
-            .otherwise("FAILED")
-            .alias("outcome"),
-            F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-            F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
-            F.when(F.col("row_count") > 0, F.lit(None).cast("string"))
-            .when(F.col("extension").isin(*X.SUPPORTED_EXTENSIONS), F.coalesce("error", F.lit("no KPI rows in reply")))
-            .otherwise(F.lit("unsupported file type"))
-            .alias("error"),
+
+    def outcomes_of(rows: DataFrame) -> DataFrame:
+        return (
+            docs.join(replies.drop("batch_id"), "source_path", "left")
+            .join(_kept_rows(rows.where(F.col("batch_id") == batch_id)).drop("batch_id"), "source_path", "left")
+            .select(
+                "source_path",
+                "modification_time",
+                "length",
+                F.lit(batch_id).cast("long").alias("batch_id"),
+                F.when(~F.coalesce(F.col("extension").isin(*X.SUPPORTED_EXTENSIONS), F.lit(False)), "UNSUPPORTED")
+                .when(F.col("row_count") > 0, "SUCCESS")
+                .otherwise("FAILED")
+                .alias("outcome"),
+                F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+                F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
+                F.when(F.col("row_count") > 0, F.lit(None).cast("string"))
+                .when(F.col("extension").isin(*X.SUPPORTED_EXTENSIONS), F.coalesce("error", F.lit("no KPI rows in reply")))
+                .otherwise(F.lit("unsupported file type"))
+                .alias("error"),
+            )
         )
-    )
-    return BronzeBatch(bronze, outcomes)
+
+    return BronzeBatch(bronze, outcomes_of(bronze), outcomes_of)
 
 
 def extraction_results_to_bronze(results: DataFrame) -> BronzeBatch:
@@ -165,15 +175,23 @@ def append_batch(batch: BronzeBatch, bronze_path: str, ledger_path: str) -> None
 
     Both writes replace only the run's own batch_id partition (dynamic overwrite), so re-running a
     run after a lost executor or a failed job leaves one copy, never two.
+
+    The outcomes count the Bronze rows as they were written, so replies aren't parsed and deduplicated a second time. A run
+    without rows replaces no partition; what an earlier attempt left there isn't counted.
     """
+    counted = Observation()
     (
-        batch.bronze.write.mode("overwrite")
+        batch.bronze.observe(counted, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(bronze_path)
     )
+    outcomes = batch.outcomes
+    if batch.outcomes_of and counted.get["rows"]:
+        outcomes = batch.outcomes_of(read_written(outcomes.sparkSession, bronze_path, BRONZE_SCHEMA))
     (
-        batch.outcomes.select(*LEDGER_COLUMNS)
+        outcomes.select(*LEDGER_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -128,6 +128,31 @@ def test_offline_extractor_reply_feeds_bronze(spark):
     }
 
 
+def test_outcomes_count_the_rows_that_were_written(spark, tmp_path, monkeypatch):
+    # Made-up reports: two with KPI rows, one that can't be read and one of another type.
+    staged = [("q1/a.docx", REPORT), ("q1/b.docx", REPORT), ("q1/scan.pdf", b"%PDF-1.4"), ("q1/bad.docx", b"no zip")]
+    bronze, ledger, plans, kept_rows = f"{tmp_path}/bronze", f"{tmp_path}/ledger", [], I._kept_rows
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return kept_rows(rows)
+
+    def append(files, batch_id):
+        batch = I.documents_to_bronze(files_df(spark, files), spark.createDataFrame([], _ledger_schema()), batch_id)
+        want = rows(batch.outcomes.select(*I.LEDGER_COLUMNS))
+        monkeypatch.setattr(I, "_kept_rows", seen)
+        I.append_batch(batch, bronze, ledger)
+        monkeypatch.setattr(I, "_kept_rows", kept_rows)
+        assert rows(spark.read.parquet(ledger).where(F.col("batch_id") == batch_id).select(*I.LEDGER_COLUMNS)) == want
+        return {r[0]: r[4:6] for r in want}
+
+    failed = {"q1/scan.pdf": ("FAILED", 0), "q1/bad.docx": ("FAILED", 0)}
+    assert append(staged, 6) == append(staged, 7) == failed | {"q1/a.docx": ("SUCCESS", 2), "q1/b.docx": ("SUCCESS", 2)}
+    assert len(plans) == 2 and not any("Join" in plan or "Aggregate" in plan for plan in plans)
+    # Repeated with unreadable reports, a batch has no rows of its own; those of the first attempt don't count.
+    assert append([(path, b"no zip") for path, _ in staged[:2]], 7) == {"q1/a.docx": ("FAILED", 0), "q1/b.docx": ("FAILED", 0)}
+
+
 def _ledger_schema() -> str:
     return (
         "source_path string, modification_time timestamp, length bigint, batch_id bigint, "
