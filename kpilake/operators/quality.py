stream_events_to_silver: carry only the checked columns to the Silver gate

Symptom: For every micro-batch the gate chose the newest version of each KPI from whole rows, though it checks four columns.
Evidence: The newest version is taken as one struct of all columns, which Spark can't prune, so the texts were shuffled for the gate as well as for the reader.
Fix: The gate names the columns that it checks, and only these and the version are read, shuffled and sorted for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1237 -> 804 s, shuffle 2.57 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 12.72 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 176 MB; at 6 GB of input CPU 4874 -> 2824 s, shuffle 15.31 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 52.59 -> 52.07 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 638 -> 453 MB; with hot keys, at 1 GB of input CPU 1216 -> 776 s, shuffle 2.58 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 13.05 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 176 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from kpilake.schema import KEY, QUALITY_SCHEMA, UNKNOWN_PERIOD
 
+# What silver_rules reads of its table.
+SILVER_RULE_COLUMNS = [*KEY, "status", "checksum"]
+
 
 class DataQualityError(RuntimeError):
     """A gate rejected a run; ``report`` holds every rule's result."""

@@ -7,6 +7,7 @@ losers are the anti-join of the input with the winners on the full record identi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -46,13 +47,14 @@ def stamp_run(df: DataFrame, run_ts: datetime, run_id: str) -> DataFrame:
     )
 
 
-def upsert_by_key(target: DataFrame, source: DataFrame) -> DataFrame:
+def upsert_by_key(target: DataFrame, source: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """Type-1 upsert on (kpi_code, period): a matching source row replaces the target row entirely.
 
     ``source`` must hold one row per key. Nothing is deleted; NULLs in the source overwrite.
+    ``columns``, the key among them, are those of the result.
     """
-    kept = target.select(*SILVER_COLUMNS).join(source.select(*KEY), on=KEY, how="left_anti")
-    return kept.select(*SILVER_COLUMNS).unionByName(source.select(*SILVER_COLUMNS))
+    kept = target.select(*columns).join(source.select(*KEY), on=KEY, how="left_anti")
+    return kept.select(*columns).unionByName(source.select(*columns))
 
 
 def merge_pending(

@@ -16,6 +16,7 @@ Below the output folder lie:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +65,13 @@ def quarantined(parsed: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def merged_silver(silver: DataFrame, out: str, with_batch: int | None = None) -> DataFrame:
-    """``silver`` with the published changes below ``out``, and those of ``with_batch``, which may not be published yet."""
+def merged_silver(
+    silver: DataFrame, out: str, with_batch: int | None = None, columns: Sequence[str] = SILVER_COLUMNS
+) -> DataFrame:
+    """``silver`` with the published changes below ``out``, and those of ``with_batch``, which may not be published yet.
+
+    Choosing the newest version carries whole rows. A reader that needs only some ``columns``, the key among them, names them.
+    """
     spark = silver.sparkSession
     changes = read_written(spark, f"{out}/changes", CHANGE_SCHEMA)
     passed = read_written(spark, f"{out}/published", MARK_SCHEMA).select("batch_id")
@@ -74,8 +80,8 @@ def merged_silver(silver: DataFrame, out: str, with_batch: int | None = None) ->
         own = F.col("batch_id") == with_batch
         visible = visible.where(~own).unionByName(changes.where(own))
     # A key has one version per micro-batch at most. Dealt out by key first, a task sorts its share and not a whole file.
-    visible = visible.repartition(*KEY)
-    return upsert_by_key(silver, newest_versions(visible))
+    visible = visible.select(*dict.fromkeys([*columns, *VERSION])).repartition(*KEY)
+    return upsert_by_key(silver, newest_versions(visible), columns)
 
 
 def apply_messages(silver: DataFrame, out: str):
@@ -90,7 +96,7 @@ def apply_messages(silver: DataFrame, out: str):
             EV.overwrite_partition(silver_changes(parsed, batch_id), f"{out}/changes")
         finally:
             parsed.unpersist()
-        Q.enforce(Q.silver_rules(merged_silver(silver, out, batch_id)), "silver gate")
+        Q.enforce(Q.silver_rules(merged_silver(silver, out, batch_id, Q.SILVER_RULE_COLUMNS)), "silver gate")
         mark = messages.sparkSession.createDataFrame([(True, batch_id)], MARK_SCHEMA)
         EV.overwrite_partition(mark, f"{out}/published")
 

@@ -120,6 +120,21 @@ def test_the_gate_reads_published_batches_and_its_own(spark, silver, tmp_path):
         assert {(r.kpi_code, r.period): r.actual_text for r in found} == want and len(found) == len(want)
 
 
+def test_the_gate_carries_only_the_columns_that_it_checks(spark, silver, tmp_path, monkeypatch):
+    gated, rules = [], SS.Q.silver_rules
+
+    def seen(table):
+        gated.append((table._jdf.queryExecution().optimizedPlan().toString(), rows(rules(table))))
+        return rules(table)
+
+    monkeypatch.setattr(SS.Q, "silver_rules", seen)
+    SS.apply_messages(silver, str(tmp_path))(spark.createDataFrame(made_up_messages(), EV.EVENT_SCHEMA), 0)
+    (plan, found), = gated
+    newest = [line for line in plan.splitlines() if "max_by" in line]
+    assert newest and all("checksum" in line and "corrective_action" not in line for line in newest)
+    assert found == rows(rules(SS.merged_silver(silver, str(tmp_path))))
+
+
 def test_refused_batches_stay_unseen(spark, silver, tmp_path):
     twice = silver.unionByName(silver)  # breaks the unique key, so the gate refuses
     spark.createDataFrame(made_up_messages(), EV.EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox")
